@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (subscriptions, topics) larger than this are joined with a
+# shuffle instead of being broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The row count is measured (one small job over a configuration table), so
+    the broadcast size is bounded; above the bound the planner's shuffle join
+    is used instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

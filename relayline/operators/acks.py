@@ -76,8 +76,10 @@ def dead_lettered(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame)
     ).select("subscription", F.col("max_delivery_attempts").alias("_max"), "dead_letter_topic")
     acked = successful_acks(acks).select("ack_id").distinct().withColumn("_ok", F.lit(True))
     rows = landed.join(policies, "subscription").join(acked, "ack_id", "left")
+    # Largest attempt first (deliveries without an attempt number last), then smallest ack_id.
     last = F.min_by(
-        F.struct("ack_id", "data", "publish_time"), F.struct(-F.col("delivery_attempt"), F.col("ack_id"))
+        F.struct("ack_id", "data", "publish_time"),
+        F.struct(F.col("delivery_attempt").isNull(), -F.col("delivery_attempt"), F.col("ack_id")),
     )
     per_message = rows.groupBy(*MESSAGE_KEY, "dead_letter_topic", "_max").agg(
         F.max("delivery_attempt").alias("attempts"),

@@ -25,6 +25,18 @@ def duckdb_for(folder: str):
     return con
 
 
+def with_decoder(con):
+    """Register the JVM decoder model's functions on a DuckDB connection."""
+    from duckdb.sqltypes import BIGINT, BLOB, BOOLEAN
+
+    from tests import jvm_utf8
+
+    con.create_function("repair_utf8", lambda b: jvm_utf8.repair(bytes(b)), [BLOB], BLOB)
+    con.create_function("is_well_formed_utf8", lambda b: jvm_utf8.repair(bytes(b)) == bytes(b), [BLOB], BOOLEAN)
+    con.create_function("well_formed_prefix", lambda b: jvm_utf8.well_formed_prefix(bytes(b)), [BLOB], BIGINT)
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

@@ -86,7 +86,16 @@ def repair(data: bytes) -> bytes:
 
 
 def well_formed_prefix(data: bytes) -> int:
-    """Length of the longest prefix that is well-formed UTF-8."""
+    """Length of the longest prefix that is well-formed UTF-8 (where strict decoding fails)."""
+    try:
+        data.decode("utf-8", errors="strict")
+        return len(data)
+    except UnicodeDecodeError as exc:
+        return exc.start
+
+
+def well_formed_prefix_brute_force(data: bytes) -> int:
+    """Length of the longest well-formed prefix, by trying every prefix."""
     best = 0
     for end in range(len(data) + 1):
         try:

@@ -93,4 +93,4 @@ def test_repair_matches_decoder_model(spark, payloads):
         assert bytes(row.r) == jvm_utf8.repair(payload), payload.hex()
         assert bytes(row.rr) == bytes(row.r)
         assert row.ok == (jvm_utf8.repair(payload) == payload)
-        assert row.p == jvm_utf8.well_formed_prefix(payload)
+        assert row.p == jvm_utf8.well_formed_prefix_brute_force(payload) == jvm_utf8.well_formed_prefix(payload)

@@ -110,13 +110,10 @@ def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int =
     which compaction never writes to, so no compacted row is sent again.
     """
     current = table.read()
-    files = current.inputFiles()
+    folder = table.current_path()
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    total = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
     n = max(1, -(-total // int(target_file_bytes)))
     return table.commit(current.coalesce(n))
 

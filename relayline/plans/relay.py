@@ -48,6 +48,7 @@ def relay_stream(
     *,
     root: str | None = None,
     trigger_seconds: float = 10.0,
+    available_now: bool = False,
     mode: str = "sequential",
     max_in_flight: int = 100,
     factory=None,
@@ -65,6 +66,7 @@ def relay_stream(
         factory,
         RelayFolders.under(root),
         trigger_seconds=trigger_seconds,
+        available_now=available_now,
         mode=mode,
         max_in_flight=max_in_flight,
     )
@@ -86,7 +88,7 @@ def relay_receipts_per_partition(spark: SparkSession, tables: str) -> DataFrame:
 
 def relayed_overlapped(spark: SparkSession, tables: str) -> DataFrame:
     """Relay with up to 64 sends in flight per task; return what the topics received."""
-    _, topic_dir = relay_stream(spark, tables, mode="overlapped", max_in_flight=64)
+    _, topic_dir = relay_stream(spark, tables, mode="overlapped", max_in_flight=64, available_now=True)
     return _received(spark, topic_dir)
 
 

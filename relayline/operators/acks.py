@@ -159,3 +159,31 @@ def hourly_backlog(
             ).cast("bigint"),
         )
     )
+
+
+def deadline_extensions(acks: DataFrame) -> DataFrame:
+    """Per subscription and UTC day of the extension calls: deliveries whose ack deadline
+    was extended (successful modack), how often, the largest new deadline, and how
+    many of them were afterwards acknowledged or answered after their deadline."""
+    calls = acks.where(F.col("result") == "ok")
+    extensions = calls.where(F.col("action") == "modack").groupBy("subscription", "ack_id").agg(
+        F.count(F.lit(1)).alias("_calls"),
+        F.max("at").alias("_last"),
+        F.min("at").alias("_first"),
+        F.max("deadline_s").alias("_deadline"),
+    )
+    outcomes = acks.where(F.col("action") == "ack").groupBy("ack_id").agg(
+        F.max(F.when(F.col("result") == "ok", F.col("at"))).alias("_acked"),
+        F.count_if(F.col("result") == "expired").alias("_expired"),
+    )
+    return (
+        extensions.join(outcomes, "ack_id", "left")
+        .groupBy("subscription", utc_date("_first").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("extended"),
+            F.sum("_calls").cast("bigint").alias("modacks"),
+            F.max("_deadline").alias("max_deadline_s"),
+            F.count_if(F.col("_acked") > F.col("_last")).alias("acked_after"),
+            F.count_if(F.col("_expired") > 0).alias("expired_after"),
+        )
+    )

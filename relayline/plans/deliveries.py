@@ -115,3 +115,8 @@ def configuration_check(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Rows landed more than once by a repeated landing write."""
     return D.exact_duplicates(_landed(spark, tables))
+
+
+def deadline_extensions(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliveries whose ack deadline was extended, per subscription and day, and how they ended."""
+    return A.deadline_extensions(read_table(spark, tables, "ack_events"))

@@ -24,22 +24,26 @@ LANDING = "pulled_messages"
 def validate_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Split landed rows into relay input and quarantine, recording counts per reason.
 
-    Writes ``relay_input`` (valid rows), ``quarantine`` (invalid rows with
-    their reason) and ``reason_counts`` under ``out`` and returns every row's
-    verdict: ack_id, message_id, subscription, reason (null when valid).
+    One pass over the landing table writes ``verdict=valid`` (the relay input)
+    and ``verdict=quarantine`` (invalid rows with their reason) under ``out``;
+    ``reason_counts`` is then counted from the quarantine folder alone.
+    Returns every row's verdict: ack_id, message_id, subscription, reason
+    (null when valid).
     """
     out = (out or new_work_dir(spark, "landing-validation")).rstrip("/")
     checked = with_reason(read_table(spark, tables, LANDING), relay_routes(read_table(spark, tables, "subscriptions")))
-    checked.where(F.col("reason").isNull()).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(f"{out}/relay_input")
-    checked.where(F.col("reason").isNotNull()).select(*LANDING_COLUMNS, "reason").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
+    verdict = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    (
+        checked.select(*LANDING_COLUMNS, "reason", verdict.alias("verdict"))
+        .write.mode("overwrite")
+        .partitionBy("verdict")
+        .parquet(out)
     )
-    spark.read.parquet(f"{out}/quarantine").groupBy("reason").count().write.mode("overwrite").parquet(
-        f"{out}/reason_counts"
+    written = spark.read.parquet(out)
+    written.where(F.col("verdict") == "quarantine").groupBy("reason").count().write.mode("overwrite").parquet(
+        f"{out}_reason_counts"
     )
-    valid = spark.read.parquet(f"{out}/relay_input").select("ack_id", "message_id", "subscription", F.lit(None).cast("string").alias("reason"))
-    invalid = spark.read.parquet(f"{out}/quarantine").select("ack_id", "message_id", "subscription", "reason")
-    return valid.unionByName(invalid)
+    return written.select("ack_id", "message_id", "subscription", "reason")
 
 
 def write_partitioned(landed: DataFrame, folder: str) -> None:

@@ -57,17 +57,12 @@ def deduplicated_stream(spark: SparkSession, tables: str, delay: str = "4 days")
 def windowed_counts(spark: SparkSession, tables: str, delay: str = "4 days") -> DataFrame:
     """Messages and deliveries per subscription and one-minute publish window, from the stream."""
     root = new_work_dir(spark, "window-counts")
-    drain(M.start_window_counts(_stream(spark, tables), f"{root}/updates", f"{root}/checkpoint", delay=delay))
-    schema = T.StructType(
-        [
-            T.StructField("subscription", T.StringType()),
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("message_id", T.StringType()),
-            T.StructField("ack_ids", T.ArrayType(T.StringType())),
-            T.StructField("batch_id", T.LongType()),
-        ]
+    drain(
+        M.start_window_counts(
+            _stream(spark, tables, 1), f"{root}/updates", f"{root}/counts", f"{root}/checkpoint", delay=delay
+        )
     )
-    return M.window_counts(M.read_batch_folders(spark, f"{root}/updates", schema))
+    return M.window_counts(M.read_batch_folders(spark, f"{root}/counts", M.WINDOW_COUNT_SCHEMA))
 
 
 KEYED_MESSAGE_SCHEMA = T.StructType(

@@ -87,15 +87,44 @@ def dedup_within_watermark(stream: DataFrame, keys: list[str], event_time: str,
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
 
 
+WINDOW_UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("subscription", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("message_id", T.StringType()),
+        T.StructField("ack_ids", T.ArrayType(T.StringType())),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+WINDOW_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("subscription", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("deliveries", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def start_window_counts(
-    stream: DataFrame, output: str, checkpoint: str, *, delay: str = "4 days", trigger_seconds: float | None = None
+    stream: DataFrame,
+    updates: str,
+    counts: str,
+    checkpoint: str,
+    *,
+    delay: str = "4 days",
+    trigger_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Keep per (subscription, one-minute publish window, message) the set of its ack ids.
-
-    The state of one key is one message's deliveries, so no key is large. In
-    update mode every batch writes the keys it changed with their full state;
-    :func:`window_counts` reads the latest state of each key and counts.
-    Windows older than the watermark ``delay`` are dropped from state.
+    """Count messages and deliveries per (subscription, one-minute publish window) as rows land.
+
+    The stateful aggregation keeps, per (subscription, window, message), the
+    set of its ack ids - one message's deliveries, so no state entry is large.
+    In update mode each batch writes the entries it changed to ``updates``,
+    then recounts only the windows it touched from all updates so far and
+    writes them to ``counts``, keyed by window; :func:`window_counts` keeps
+    the latest count of each window. Windows older than the watermark
+    ``delay`` leave the state store.
     """
     per_message = (
         stream.withWatermark("publish_time", delay)
@@ -105,20 +134,29 @@ def start_window_counts(
     )
 
     def action(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        history = read_batch_folders(spark, updates, WINDOW_UPDATE_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = spark.read.parquet(f"{updates}/batch_id={batch_id}").select("subscription", "window_start").distinct()
+        latest = history.join(touched, ["subscription", "window_start"], "left_semi").groupBy(
+            "subscription", "window_start", "message_id"
+        ).agg(F.max_by("ack_ids", "batch_id").alias("ack_ids"))
+        (
+            latest.groupBy("subscription", "window_start")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.size("ack_ids")).cast("bigint").alias("deliveries"))
+            .write.mode("overwrite")
+            .parquet(f"{counts}/batch_id={batch_id}")
+        )
 
     writer = per_message.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(action)
     return _trigger(writer, trigger_seconds).start()
 
 
-def window_counts(updates: DataFrame) -> DataFrame:
-    """Messages and deliveries per (subscription, window_start) from the latest state of each key."""
-    latest = updates.groupBy("subscription", "window_start", "message_id").agg(
-        F.max_by("ack_ids", "batch_id").alias("ack_ids")
-    )
-    return latest.groupBy("subscription", "window_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(F.size("ack_ids")).cast("bigint").alias("deliveries")
-    )
+def window_counts(counts: DataFrame) -> DataFrame:
+    """The latest count of each (subscription, window_start) in the counts table."""
+    return counts.groupBy("subscription", "window_start").agg(
+        F.max_by(F.struct("messages", "deliveries"), "batch_id").alias("_c")
+    ).select("subscription", "window_start", "_c.messages", "_c.deliveries")
 
 
 def start_session_buckets(

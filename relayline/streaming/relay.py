@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable, Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,27 +67,36 @@ def relay_batch(
     *,
     mode: str = "sequential",
     max_in_flight: int = 100,
+    send_partitions: Optional[int] = None,
     after_send: Optional[Callable[[int], None]] = None,
 ) -> None:
     """Relay one micro-batch and record its quarantined rows and receipts.
 
-    Writing the receipts is the only action that sends. ``after_send`` runs
-    after the receipts are written and before the batch commits.
+    The routed batch is persisted for its two writes, so the landed files are
+    read once. Writing the receipts is the only action that sends.
+    ``after_send`` runs after the receipts are written and before the batch
+    commits.
     """
-    routed = with_reason(batch, routes)
-    (
-        routed.where(F.col("reason").isNotNull())
-        .select(*LANDING_COLUMNS, "reason")
-        .write.mode("overwrite")
-        .parquet(f"{folders.quarantine}/batch_id={batch_id}")
-    )
-    sent = send_messages(outbound(routed, "ack_id"), factory, mode=mode, max_in_flight=max_in_flight)
-    (
-        receipts_of(sent, batch_id, "ack_id")
-        .drop("batch_id")
-        .write.mode("overwrite")
-        .parquet(f"{folders.receipts}/batch_id={batch_id}")
-    )
+    routed = with_reason(batch, routes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            routed.where(F.col("reason").isNotNull())
+            .select(*LANDING_COLUMNS, "reason")
+            .write.mode("overwrite")
+            .parquet(f"{folders.quarantine}/batch_id={batch_id}")
+        )
+        messages = outbound(routed, "ack_id")
+        if send_partitions:
+            messages = messages.repartition(send_partitions)
+        sent = send_messages(messages, factory, mode=mode, max_in_flight=max_in_flight)
+        (
+            receipts_of(sent, batch_id, "ack_id")
+            .drop("batch_id")
+            .write.mode("overwrite")
+            .parquet(f"{folders.receipts}/batch_id={batch_id}")
+        )
+    finally:
+        routed.unpersist()
     if after_send is not None:
         after_send(batch_id)
 
@@ -101,6 +111,7 @@ def start_relay(
     available_now: bool = False,
     mode: str = "sequential",
     max_in_flight: int = 100,
+    send_partitions: Optional[int] = None,
     after_send: Optional[Callable[[int], None]] = None,
 ) -> StreamingQuery:
     """Start the relay over a landing stream.
@@ -108,7 +119,9 @@ def start_relay(
     With ``available_now`` the query relays everything landed so far in
     rate-limited batches and stops; otherwise it runs a micro-batch every
     ``trigger_seconds``. ``routes`` maps subscriptions to output topics
-    (see :func:`relayline.operators.routing.relay_routes`).
+    (see :func:`relayline.operators.routing.relay_routes`). ``send_partitions``
+    spreads each batch's sends over that many tasks (one client each) when
+    the landed files are too few to give the wanted send parallelism.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +133,7 @@ def start_relay(
             folders,
             mode=mode,
             max_in_flight=max_in_flight,
+            send_partitions=send_partitions,
             after_send=after_send,
         )
 

@@ -26,21 +26,24 @@ def ack_latency(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame, **
         .select("ack_id", "subscription", "received_at")
         .join(first_ack, "ack_id")
         .select("subscription", latency_us.alias("_us"))
+        .join(subscriptions.select("subscription", "ack_deadline_s"), "subscription", "left")
     )
-    deadlines = subscriptions.select("subscription", "ack_deadline_s")
-    stats = (
-        lat.join(deadlines, "subscription", "left")
-        .groupBy("subscription")
-        .agg(
+    over = F.col("_us") > F.col("ack_deadline_s").cast("bigint") * 1_000_000
+    stats = exact_quantiles(
+        lat,
+        ["subscription"],
+        "_us",
+        {"_p50": 0.5, "_p99": 0.99},
+        extra_aggs=(
             F.count(F.lit(1)).alias("acked"),
             (F.sum("_us") / F.count(F.lit(1)) / F.lit(1e6)).cast("double").alias("mean_latency_s"),
             (F.max("_us") / F.lit(1e6)).cast("double").alias("max_latency_s"),
-            F.count_if(F.col("_us") > F.col("ack_deadline_s").cast("bigint") * 1_000_000).alias("_over"),
+            F.count_if(over).alias("_over"),
             F.max("ack_deadline_s").alias("_deadline"),
-        )
+        ),
+        **quantile_options,
     )
-    pct = exact_quantiles(lat, ["subscription"], "_us", {"_p50": 0.5, "_p99": 0.99}, **quantile_options)
-    return stats.join(pct, "subscription").select(
+    return stats.select(
         "subscription",
         "acked",
         "mean_latency_s",

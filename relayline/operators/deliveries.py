@@ -195,17 +195,21 @@ def payload_size_profile(landed: DataFrame, **quantile_options) -> DataFrame:
     """Per subscription: rows, null/empty payloads, byte totals, mean and nearest-rank p99."""
     size = F.octet_length("data").cast("bigint")
     base = landed.select("subscription", size.alias("_size"))
-    totals = base.groupBy("subscription").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_size").isNull()).alias("null_payloads"),
-        F.count_if(F.col("_size") == 0).alias("empty_payloads"),
-        F.sum("_size").cast("bigint").alias("total_bytes"),
-        F.max("_size").cast("bigint").alias("max_bytes"),
-        (F.sum("_size") / F.count("_size")).cast("double").alias("mean_bytes"),
-    )
-    p99 = exact_quantiles(base, ["subscription"], "_size", {"p99_bytes": 0.99}, method="nearest_rank", **quantile_options)
-    return totals.join(p99, "subscription", "left").select(
-        "subscription", "rows", "null_payloads", "empty_payloads", "total_bytes", "max_bytes", "mean_bytes", "p99_bytes"
+    return exact_quantiles(
+        base,
+        ["subscription"],
+        "_size",
+        {"p99_bytes": 0.99},
+        method="nearest_rank",
+        extra_aggs=(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_size").isNull()).alias("null_payloads"),
+            F.count_if(F.col("_size") == 0).alias("empty_payloads"),
+            F.sum("_size").cast("bigint").alias("total_bytes"),
+            F.max("_size").cast("bigint").alias("max_bytes"),
+            (F.sum("_size") / F.count("_size")).cast("double").alias("mean_bytes"),
+        ),
+        **quantile_options,
     )
 
 

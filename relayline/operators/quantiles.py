@@ -25,6 +25,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relayline.workspace import shared_root
+
 DEFAULT_IN_MEMORY_LIMIT = 1_000_000
 DEFAULT_BUCKETS = 4096
 _TARGET_KEYS = ["_t", "_side"]
@@ -107,6 +109,7 @@ def exact_quantiles(
     probs: dict[str, float],
     *,
     method: str = "linear",
+    extra_aggs: tuple = (),
     in_memory_limit: int = DEFAULT_IN_MEMORY_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
@@ -115,23 +118,39 @@ def exact_quantiles(
     ``method='linear'`` interpolates between the order statistics at position
     ``p * (n - 1)``; ``method='nearest_rank'`` returns the smallest value with
     at least ``p`` of the group's values at or below it. Null values are
-    ignored; groups with no value are left out. The result has ``keys`` and
-    one double column per entry of ``probs`` (bigint for nearest rank).
+    ignored in the percentiles; groups are those of ``df``. ``extra_aggs``
+    (aggregate columns over ``df``) are computed in the same first pass that
+    counts each group. The result has ``keys``, the extra aggregates and one
+    column per entry of ``probs`` (double for linear, bigint for nearest
+    rank; null for a group without values).
+
+    The first pass is checkpointed (one row per group), so the input is read
+    once for it and once more for the percentiles.
     """
     if method not in ("linear", "nearest_rank"):
         raise ValueError(f"unknown method {method!r}")
+    shared_root(df.sparkSession)
     fractions = [_fraction(p) for p in probs.values()]
     names = list(probs)
-    vals = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    v = F.col(value).cast("bigint")
+    stats = (
+        df.groupBy(*keys)
+        .agg(
+            *extra_aggs,
+            F.count(v).alias("_n"),
+            F.min(v).alias("_lo"),
+            F.max(v).alias("_hi"),
+        )
+        .checkpoint(eager=True)
     )
     largest = stats.agg(F.max("_n"), F.max(F.col("_hi") - F.col("_lo"))).first()
-    if largest[0] is None:
-        out_type = "double" if method == "linear" else "bigint"
-        return stats.select(*keys, *[F.lit(None).cast(out_type).alias(n) for n in names]).limit(0)
+    extra_names = [c for c in stats.columns if c not in keys and c not in ("_n", "_lo", "_hi")]
+    out_type = "double" if method == "linear" else "bigint"
+    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
 
-    if largest[0] <= in_memory_limit:
+    if not largest[0]:
+        picked = stats.select(*keys, *[F.lit(None).cast(out_type).alias(n) for n in names])
+    elif largest[0] <= in_memory_limit:
         if method == "linear":
             aggs = [F.percentile("_v", float(f)).alias(n) for n, f in zip(names, fractions)]
         else:
@@ -139,27 +158,27 @@ def exact_quantiles(
                 F.expr(f"percentile_disc({float(f)}) WITHIN GROUP (ORDER BY _v)").cast("bigint").alias(n)
                 for n, f in zip(names, fractions)
             ]
-        return vals.groupBy(*keys).agg(*aggs)
-
-    spread = max(int(largest[1]), 1) + 1
-    rounds = max(1, math.ceil(math.log(spread) / math.log(buckets)) + 1)
-    values = vals.checkpoint(eager=True)
-    targets = _targets(stats, keys, fractions, method)
-    for _ in range(rounds):
-        targets = _refine_round(values, targets, keys, buckets).checkpoint(eager=True)
-    picked = targets.groupBy(*keys, "_t").agg(
-        F.min_by("_lo", "_side").alias("_low"),
-        F.max_by("_lo", "_side").alias("_high"),
-        F.first("_frac").alias("_frac"),
-    )
-    if method == "linear":
-        stat = F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))
-        stat = stat.cast("double")
+        picked = vals.groupBy(*keys).agg(*aggs)
     else:
-        stat = F.col("_low").cast("bigint")
-    return picked.groupBy(*keys).pivot("_t", list(range(len(names)))).agg(F.first(stat)).select(
-        *keys, *[F.col(str(t)).alias(n) for t, n in enumerate(names)]
-    )
+        spread = max(int(largest[1]), 1) + 1
+        rounds = max(1, math.ceil(math.log(spread) / math.log(buckets)) + 1)
+        values = vals.checkpoint(eager=True)
+        targets = _targets(stats.where(F.col("_n") > 0), keys, fractions, method)
+        for _ in range(rounds):
+            targets = _refine_round(values, targets, keys, buckets).checkpoint(eager=True)
+        ends = targets.groupBy(*keys, "_t").agg(
+            F.min_by("_lo", "_side").alias("_low"),
+            F.max_by("_lo", "_side").alias("_high"),
+            F.first("_frac").alias("_frac"),
+        )
+        if method == "linear":
+            stat = (F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))).cast("double")
+        else:
+            stat = F.col("_low").cast("bigint")
+        picked = ends.groupBy(*keys).pivot("_t", list(range(len(names)))).agg(F.first(stat)).select(
+            *keys, *[F.col(str(t)).alias(n) for t, n in enumerate(names)]
+        )
+    return stats.join(picked, keys, "left").select(*keys, *extra_names, *names)
 
 
 def relative_error_quantiles(

@@ -146,11 +146,18 @@ def end_to_end_latency(
     lat = unique_rows.join(confirmed, ["topic", "payload_md5"]).select(
         "topic", (F.unix_micros("_confirmed") - F.unix_micros("publish_time")).alias("_us")
     )
-    stats = lat.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("matched"), (F.max("_us") / F.lit(1e6)).cast("double").alias("max_latency_s")
-    )
-    pct = exact_quantiles(lat, ["topic"], "_us", {"_p50": 0.5, "_p99": 0.99}, **quantile_options)
-    return stats.join(pct, "topic").select(
+    stats = exact_quantiles(
+        lat,
+        ["topic"],
+        "_us",
+        {"_p50": 0.5, "_p99": 0.99},
+        extra_aggs=(
+            F.count(F.lit(1)).alias("matched"),
+            (F.max("_us") / F.lit(1e6)).cast("double").alias("max_latency_s"),
+        ),
+        **quantile_options,
+    )
+    return stats.select(
         "topic",
         "matched",
         (F.col("_p50") / F.lit(1e6)).alias("p50_latency_s"),

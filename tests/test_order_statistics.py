@@ -53,7 +53,8 @@ def test_exact_quantiles_match_brute_force(spark, limit, method):
     for g, v in rows:
         if v is not None:
             by_group.setdefault(g, []).append(v)
-    assert set(got) == set(by_group)
+    assert set(got) == {g for g, _ in rows}
+    assert all(got["only-null"][name] is None for name in probs)
     for g, vals in by_group.items():
         for name, p in probs.items():
             want = _linear(vals, p) if method == "linear" else _nearest(vals, p)

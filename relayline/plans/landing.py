@@ -12,7 +12,7 @@ from relayline.functions.timeutil import utc_date
 from relayline.functions.topics import subscription_id
 from relayline.operators import deliveries as D
 from relayline.operators.routing import relay_routes, with_reason
-from relayline.operators.stores import MESSAGE_STORE_COLUMNS, merge_messages
+from relayline.operators.stores import merge_message_batch, read_message_store
 from relayline.schemas import LANDING_COLUMNS
 from relayline.sinks.versioned import VersionedTable
 from relayline.sources.tables import read_table
@@ -143,10 +143,15 @@ STORE_SPLIT = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
 
 def merge_message_store(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Upsert landed rows into a message store in two merges, split at 2026-03-05 UTC."""
+    """Upsert landed rows into a message store in two merges, split at 2026-03-05 UTC.
+
+    Each merge appends the batch, pre-aggregated per message, as a delta of
+    the store and swaps the store's pointer atomically; the store is read by
+    folding its base and deltas.
+    """
     table = VersionedTable(spark, store or new_work_dir(spark, "message-store"))
     landed = read_table(spark, tables, LANDING)
     split = F.lit(STORE_SPLIT)
     for part in (landed.where(F.col("received_at") < split), landed.where(F.col("received_at") >= split)):
-        table.commit(merge_messages(table.read(), part))
-    return table.read().select(*MESSAGE_STORE_COLUMNS)
+        merge_message_batch(table, part)
+    return read_message_store(table)

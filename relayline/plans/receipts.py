@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relayline.operators import logs as L
 from relayline.operators import receipts as R
-from relayline.operators.stores import merge_receipts
+from relayline.operators.stores import merge_receipt_batch, read_receipt_store
 from relayline.sinks.versioned import VersionedTable
 from relayline.sources.tables import read_table
 from relayline.workspace import new_work_dir
@@ -79,11 +79,12 @@ MERGE_SPLIT = datetime(2026, 3, 5, tzinfo=timezone.utc)
 def merge_receipts_in_two_batches(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Upsert the receipts into a clean receipts table in two merges, split at 2026-03-05 UTC.
 
-    Each merge writes a new version of the table and swaps it in atomically.
+    Each merge appends one pre-aggregated delta and swaps the table's pointer
+    atomically; reading folds base and deltas into one row per output message.
     """
     table = VersionedTable(spark, store or new_work_dir(spark, "receipt-store"))
     receipts = _receipts(spark, tables)
     split = F.lit(MERGE_SPLIT)
     for part in (receipts.where(F.col("confirmed_at") < split), receipts.where(F.col("confirmed_at") >= split)):
-        table.commit(merge_receipts(table.read(), part))
-    return table.read()
+        merge_receipt_batch(table, part)
+    return read_receipt_store(table)

@@ -1,12 +1,17 @@
-"""A table folder that is replaced atomically.
-
-Each write goes to a new version folder under the table root; the version in
-use is named by the pointer file ``_CURRENT``, which is swapped with an atomic
-rename once the new version has been committed. Readers resolve the pointer
-and therefore see either the old or the new version, never a mix, and a failed
-write leaves the previous version in place. Old versions are kept for readers
-that resolved the pointer before the swap; removing them is left to the
-table's owner.
+"""A table folder that is replaced or extended atomically.
+
+Each write goes to a new folder under the table root; the folders that make
+up the current version are listed in the pointer file ``_CURRENT``, which is
+swapped with an atomic rename once the write has committed. Readers resolve
+the pointer and therefore see either the old or the new version, never a mix,
+and a failed write leaves the previous version in place.
+
+:meth:`VersionedTable.commit` replaces the table with one folder;
+:meth:`VersionedTable.append` adds a folder to the current ones, which is how
+keyed stores take a merge in time proportional to the batch (readers fold the
+folders, and a compaction commits the folded rows as one folder). Superseded
+folders are kept for readers that resolved the pointer before the swap;
+removing them is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -37,22 +42,26 @@ class VersionedTable:
         pointer = self._pointer()
         return pointer["version"] if pointer else 0
 
-    def current_path(self) -> Optional[str]:
+    def current_paths(self) -> list[str]:
         pointer = self._pointer()
-        return f"{self.root}/{pointer['folder']}" if pointer else None
+        return [f"{self.root}/{f}" for f in pointer["folders"]] if pointer else []
+
+    def current_path(self) -> Optional[str]:
+        """The folder of a version made by :meth:`commit` (the newest folder otherwise)."""
+        paths = self.current_paths()
+        return paths[-1] if paths else None
 
     def read(self, schema: Optional[StructType] = None) -> Optional[DataFrame]:
-        """The current version, or None when nothing was committed yet."""
-        path = self.current_path()
-        if path is None:
+        """All folders of the current version, or None when nothing was committed yet."""
+        paths = self.current_paths()
+        if not paths:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
-    def commit(self, df: DataFrame, *, partition_by: Optional[list[str]] = None, max_records_per_file: int = 0) -> str:
-        """Write ``df`` as the next version and make it current; returns its folder."""
+    def _write(self, df: DataFrame, partition_by, max_records_per_file) -> tuple[int, str]:
         number = self.version() + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
@@ -61,7 +70,22 @@ class VersionedTable:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         writer.parquet(f"{self.root}/{folder}")
+        return number, folder
+
+    def _swap(self, number: int, folders: list[str]) -> None:
         fsutil.write_text_atomic(
-            self.spark, f"{self.root}/{POINTER}", json.dumps({"version": number, "folder": folder})
+            self.spark, f"{self.root}/{POINTER}", json.dumps({"version": number, "folders": folders})
         )
+
+    def commit(self, df: DataFrame, *, partition_by: Optional[list[str]] = None, max_records_per_file: int = 0) -> str:
+        """Write ``df`` as the whole next version and make it current; returns its folder."""
+        number, folder = self._write(df, partition_by, max_records_per_file)
+        self._swap(number, [folder])
+        return f"{self.root}/{folder}"
+
+    def append(self, df: DataFrame) -> str:
+        """Add ``df`` as one more folder of the current version; returns its folder."""
+        pointer = self._pointer()
+        number, folder = self._write(df, None, 0)
+        self._swap(number, (pointer["folders"] if pointer else []) + [folder])
         return f"{self.root}/{folder}"

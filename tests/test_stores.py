@@ -61,3 +61,20 @@ def test_versioned_table_swaps_whole_versions(spark, work):
     assert table.version() == 2 and table.current_path() != first
     assert table.read().count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_delta_store_equals_one_merge_and_survives_compaction(spark, work):
+    from relayline.operators.stores import compact_message_store, merge_message_batch, read_message_store
+
+    landed = _landed(spark)
+    split = F.lit(datetime(2026, 3, 4, 0, 0, 3, tzinfo=timezone.utc))
+    table = VersionedTable(spark, f"{work}/store")
+    merge_message_batch(table, landed.where(F.col("received_at") < split))
+    merge_message_batch(table, landed.where(F.col("received_at") >= split))
+    merge_message_batch(table, landed.where(F.col("received_at") >= split))
+    assert len(table.current_paths()) == 3
+    once = sorted(spark_rows(merge_messages(None, landed).select(*MESSAGE_STORE_COLUMNS)), key=repr)
+    assert sorted(spark_rows(read_message_store(table)), key=repr) == once
+    compact_message_store(table)
+    assert len(table.current_paths()) == 1
+    assert sorted(spark_rows(read_message_store(table)), key=repr) == once

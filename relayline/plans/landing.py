@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from relayline.functions.timeutil import utc_date
 from relayline.functions.topics import subscription_id
 from relayline.operators import deliveries as D
+from relayline.operators.joins import broadcast_if_small
 from relayline.operators.routing import relay_routes, with_reason
 from relayline.operators.stores import merge_message_batch, read_message_store
 from relayline.schemas import LANDING_COLUMNS
@@ -81,7 +82,9 @@ def retention_verdicts(landed: DataFrame, subscriptions: DataFrame, topics: Data
     ).select("subscription", "retention_hours")
     cutoff_us = F.lit(int(as_of.timestamp() * 1_000_000)) - F.col("retention_hours").cast("bigint") * 3_600_000_000
     purge = F.col("retention_hours").isNotNull() & (F.unix_micros("publish_time") < cutoff_us)
-    return landed.join(F.broadcast(retention), "subscription", "left").withColumn("_purge", F.coalesce(purge, F.lit(False)))
+    return landed.join(broadcast_if_small(retention), "subscription", "left").withColumn(
+        "_purge", F.coalesce(purge, F.lit(False))
+    )
 
 
 def purge_expired(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

@@ -119,3 +119,26 @@ def test_relay_stream_sends_each_eligible_row_once_across_restarts(spark, work):
     assert len(receipts) == 5 and len({r.output_message_id for r in receipts}) == 5
     quarantined = {(r.ack_id, r.reason) for r in read_quarantine(spark, folders.quarantine).collect()}
     assert quarantined == {("ack-4", "null_data"), ("ack-5", "unknown_subscription"), ("ack-6", "not_relayed")}
+
+
+def test_empty_landing_file_sends_nothing(spark, work):
+    landing = f"{work}/landing"
+    spark.createDataFrame([], LANDING_SCHEMA).coalesce(1).write.parquet(landing)
+    _, subs = _landing_rows()
+    subscriptions = spark.createDataFrame(
+        subs,
+        "subscription string, project string, topic string, ack_deadline_s int, max_delivery_attempts int,"
+        " dead_letter_topic string, ordering_enabled boolean, relay_topic string",
+    )
+    folders = RelayFolders.under(work)
+    drain(
+        start_relay(
+            landing_stream(spark, landing),
+            relay_routes(subscriptions),
+            FilePublisherFactory(f"{work}/topic"),
+            folders,
+            available_now=True,
+        )
+    )
+    assert read_published(spark, f"{work}/topic").count() == 0
+    assert read_receipts(spark, folders.receipts).count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relayline.schemas import LANDING_SCHEMA
-from relayline.sources.tables import stream_table
+from relayline.sources.tables import read_table, stream_table
 from relayline.operators.sessions import merge_buckets
 from relayline.streaming import monitors as M
 from relayline.streaming.relay import drain
@@ -31,7 +31,8 @@ def dispatched_batches(spark: SparkSession, tables: str, trigger_seconds: float
     """Hand each trigger interval's rows to one recording action; return ack_id and batch_id."""
     root = new_work_dir(spark, "dispatch")
     action = M.record_batch_rows(f"{root}/out", "ack_id")
-    drain(M.start_dispatch(_stream(spark, tables), action, f"{root}/checkpoint", trigger_seconds))
+    landed_rows = read_table(spark, tables, LANDING).count()
+    drain(M.start_dispatch(_stream(spark, tables), action, f"{root}/checkpoint", trigger_seconds), landed_rows)
     schema = T.StructType([T.StructField("ack_id", T.StringType()), T.StructField("batch_id", T.LongType())])
     return M.read_batch_folders(spark, f"{root}/out", schema)
 

@@ -73,31 +73,35 @@ def dead_lettered(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame)
 
     Returns the message with its last delivery (largest attempt, then smallest
     ack_id): dead_letter_topic, attempts, ack_id, raw data and publish_time.
+    The per-message aggregation carries keys only; payload and publish time
+    of the chosen deliveries are fetched afterwards with a join on ack_id, so
+    payload bytes never go through the aggregation's shuffle.
     """
     policies = subscriptions.where(
         F.col("max_delivery_attempts").isNotNull() & F.col("dead_letter_topic").isNotNull()
     ).select("subscription", F.col("max_delivery_attempts").alias("_max"), "dead_letter_topic")
     acked = successful_acks(acks).select("ack_id").distinct().withColumn("_ok", F.lit(True))
-    rows = landed.join(policies, "subscription").join(acked, "ack_id", "left")
+    rows = landed.select(*MESSAGE_KEY, "ack_id", "delivery_attempt").join(policies, "subscription").join(
+        acked, "ack_id", "left"
+    )
     # Largest attempt first (deliveries without an attempt number last), then smallest ack_id.
     last = F.min_by(
-        F.struct("ack_id", "data", "publish_time"),
-        F.struct(F.col("delivery_attempt").isNull(), -F.col("delivery_attempt"), F.col("ack_id")),
+        "ack_id", F.struct(F.col("delivery_attempt").isNull(), -F.col("delivery_attempt"), F.col("ack_id"))
     )
     per_message = rows.groupBy(*MESSAGE_KEY, "dead_letter_topic", "_max").agg(
         F.max("delivery_attempt").alias("attempts"),
-        last.alias("_last"),
+        last.alias("ack_id"),
         F.max(F.when((F.col("delivery_attempt") <= F.col("_max")) & F.col("_ok"), F.lit(1)).otherwise(0)).alias(
             "_acked"
         ),
     )
-    return per_message.where((F.col("attempts") >= F.col("_max")) & (F.col("_acked") == 0)).select(
-        *MESSAGE_KEY,
-        "dead_letter_topic",
-        "attempts",
-        F.col("_last.ack_id").alias("ack_id"),
-        F.col("_last.data").alias("data"),
-        F.col("_last.publish_time").alias("publish_time"),
+    chosen = per_message.where((F.col("attempts") >= F.col("_max")) & (F.col("_acked") == 0)).select(
+        *MESSAGE_KEY, "dead_letter_topic", "attempts", "ack_id"
+    )
+    picked = landed.select("ack_id", "data", "publish_time").join(chosen, "ack_id")
+    # copies of a repeated landing share the ack_id; keep one per chosen delivery
+    return picked.dropDuplicates(["ack_id"]).select(
+        *MESSAGE_KEY, "dead_letter_topic", "attempts", "ack_id", "data", "publish_time"
     )
 
 

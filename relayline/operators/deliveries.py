@@ -219,17 +219,28 @@ def normalised_text(value) -> F.Column:
 
 
 def content_type_mix(landed: DataFrame) -> DataFrame:
-    """Per subscription and declared content type: deliveries, empty, invalid UTF-8, null."""
+    """Per subscription and declared content type: deliveries, empty, invalid UTF-8, null.
+
+    The payload checks are evaluated before copies are collapsed by ack_id,
+    so only small flags, not payloads, are shuffled.
+    """
     declared = normalised_text(F.col("attributes").getItem("content_type"))
+    flags = landed.select(
+        "ack_id",
+        "subscription",
+        F.when(declared != "", declared).alias("content_type"),
+        (F.octet_length("data") == 0).alias("_empty"),
+        (F.col("data").isNotNull() & ~is_well_formed_utf8("data")).alias("_invalid"),
+        F.col("data").isNull().alias("_null"),
+    )
     return (
-        distinct_deliveries(landed)
-        .select("subscription", F.when(declared != "", declared).alias("content_type"), "data")
+        flags.dropDuplicates(["ack_id"])
         .groupBy("subscription", "content_type")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_if(F.octet_length("data") == 0).alias("empty"),
-            F.count_if(F.col("data").isNotNull() & ~is_well_formed_utf8("data")).alias("invalid_utf8"),
-            F.count_if(F.col("data").isNull()).alias("null_payloads"),
+            F.count_if("_empty").alias("empty"),
+            F.count_if("_invalid").alias("invalid_utf8"),
+            F.count_if("_null").alias("null_payloads"),
         )
     )
 

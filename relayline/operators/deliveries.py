@@ -87,8 +87,22 @@ def copy_groups(landed: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(landed: DataFrame) -> DataFrame:
-    """Groups of identical landed rows with more than one copy."""
-    return copy_groups(landed).where(F.col("copies") > 1).select("ack_id", "message_id", "subscription", "copies")
+    """Groups of identical landed rows with more than one copy.
+
+    Payloads are compared by SHA-256 and length (null stays null), so the
+    shuffle carries a 32-byte digest instead of each payload.
+    """
+    keyed = landed.select(
+        *[c for c in landed.columns if c != "data"],
+        F.sha2("data", 256).alias("_data_sha256"),
+        F.octet_length("data").alias("_data_len"),
+    )
+    return (
+        keyed.groupBy(*_row_identity(keyed))
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("ack_id", "message_id", "subscription", "copies")
+    )
 
 
 def deduplicated_landing(landed: DataFrame) -> DataFrame:

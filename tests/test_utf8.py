@@ -94,3 +94,15 @@ def test_repair_matches_decoder_model(spark, payloads):
         assert bytes(row.rr) == bytes(row.r)
         assert row.ok == (jvm_utf8.repair(payload) == payload)
         assert row.p == jvm_utf8.well_formed_prefix_brute_force(payload) == jvm_utf8.well_formed_prefix(payload)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30), min_size=1, max_size=20))
+def test_valid_text_passes_byte_for_byte(spark, texts):
+    payloads = [("﻿" if i % 3 == 0 else "") + t + ("\x00\r\n" if i % 2 else "") for i, t in enumerate(texts)]
+    encoded = [p.encode("utf-8") for p in payloads]
+    rows = _frame(spark, encoded).select(
+        "i", repair_utf8("b").alias("r"), decode_utf8("b").alias("t"), is_well_formed_utf8("b").alias("ok")
+    ).orderBy("i").collect()
+    for text, raw, row in zip(payloads, encoded, rows):
+        assert bytes(row.r) == raw and row.t == text and row.ok

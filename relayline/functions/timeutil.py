@@ -38,12 +38,38 @@ def seconds_between(start, end) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))
 
 
-def utc_text(ts, fmt: str = RECEIPT_TIME_FORMAT) -> Column:
-    """An instant rendered as UTC wall-clock text (fractions are truncated)."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+def utc_text(ts) -> Column:
+    """An instant as UTC wall-clock text ``yyyy-MM-dd HH:mm:ss.SSS`` (fractions truncated).
+
+    Built from microseconds since the epoch with integer arithmetic, so no
+    time zone (and no daylight-saving gap of the session zone) is involved.
+    """
+    micros = F.unix_micros(_col(ts))
+    day = F.floor(micros / F.lit(MICROS_PER_DAY))
+    of_day = micros - day * F.lit(MICROS_PER_DAY)
+    return F.format_string(
+        "%s %02d:%02d:%02d.%03d",
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.floor(of_day / F.lit(MICROS_PER_HOUR)).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE)).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(MICROS_PER_MINUTE)) / F.lit(MICROS_PER_SECOND)).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(MICROS_PER_SECOND)) / F.lit(1000)).cast("int"),
+    )
 
 
 def parse_utc_text(text, fmt: str = RECEIPT_TIME_FORMAT) -> Column:
-    """Wall-clock text read as UTC; null when it does not parse."""
-    local = F.try_to_timestamp(_col(text), F.lit(fmt))
-    return F.from_utc_timestamp(local, F.current_timezone())
+    """Wall-clock text read as UTC; null when it does not parse.
+
+    The text is given an explicit ``+0000`` offset before parsing, so the
+    session time zone plays no part.
+    """
+    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(fmt + " Z"))
+
+
+def ntz_as_utc(ts_ntz) -> Column:
+    """A ``timestamp_ntz`` read as UTC wall-clock time, as an instant."""
+    c = _col(ts_ntz)
+    seconds = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC")
+    )

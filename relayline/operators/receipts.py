@@ -81,7 +81,7 @@ def repeated_receipts(receipts: DataFrame) -> DataFrame:
 
 def time_text_mismatches(receipts: DataFrame) -> DataFrame:
     """Receipts whose time text is missing or is not their timestamp rendered in UTC."""
-    expected = utc_text("confirmed_at", RECEIPT_TIME_FORMAT)
+    expected = utc_text("confirmed_at")
     text_at = parse_utc_text("confirmed_at_text", RECEIPT_TIME_FORMAT)
     confirmed_ms = F.floor(F.unix_micros("confirmed_at") / F.lit(1000)) * 1000
     offset = F.round((F.unix_micros(text_at) - confirmed_ms) / F.lit(float(MICROS_PER_MINUTE)))
@@ -182,7 +182,7 @@ def clean_receipts(receipts: DataFrame) -> DataFrame:
             "topic",
             "output_message_id",
             F.col("_k.confirmed_at").alias("confirmed_at"),
-            utc_text("_k.confirmed_at", RECEIPT_TIME_FORMAT).alias("confirmed_at_text"),
+            utc_text("_k.confirmed_at").alias("confirmed_at_text"),
             F.col("_k.payload_md5").alias("payload_md5"),
             F.col("_k.batch_id").alias("batch_id"),
         )

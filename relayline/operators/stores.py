@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayline.functions.timeutil import RECEIPT_TIME_FORMAT, utc_text
+from relayline.functions.timeutil import utc_text
 from relayline.functions.topics import short_topic_id
 
 MESSAGE_STORE_COLUMNS = [
@@ -124,7 +124,7 @@ def merge_receipts(store: DataFrame | None, receipts: DataFrame | None) -> DataF
             "topic",
             "output_message_id",
             F.col("_k.confirmed_at").alias("confirmed_at"),
-            utc_text("_k.confirmed_at", RECEIPT_TIME_FORMAT).alias("confirmed_at_text"),
+            utc_text("_k.confirmed_at").alias("confirmed_at_text"),
             F.col("_k.payload_md5").alias("payload_md5"),
             F.col("_k.batch_id").alias("batch_id"),
         )

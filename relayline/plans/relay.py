@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
+from relayline.functions.timeutil import ntz_as_utc
 from relayline.functions.topics import short_topic_id, topic_path
 from relayline.functions.utf8 import repair_utf8
 from relayline.operators.routing import fixed_route, outbound, relay_routes, with_reason
@@ -253,7 +254,7 @@ def events_as_messages(events: DataFrame, subscription: str = FEED_SUBSCRIPTION)
     UTC, attributes hold the event type, and the payload is the UTF-8 of id,
     type and props joined by '|' (null parts skipped).
     """
-    as_utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("ts").cast("timestamp_ntz")).cast("timestamp")
+    as_utc = ntz_as_utc(F.col("ts").cast("timestamp_ntz"))
     return events.select(
         F.col("event_id").cast("string").alias("message_id"),
         F.lit(None).cast("string").alias("ack_id"),

@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
-
 from relayline.plans.landing import compact, write_partitioned
 from relayline.schemas import LANDING_COLUMNS, LANDING_SCHEMA
 from relayline.sinks.versioned import VersionedTable

@@ -5,8 +5,6 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
-
 from relayline.operators.ordered import with_previous
 from relayline.operators.quantiles import exact_quantiles, relative_error_quantiles
 from relayline.operators.sessions import sessions

@@ -1,13 +1,10 @@
 """Sending from executors: receipts, failures, bounded overlap, and the relay stream."""
 
 import hashlib
-import time
 from datetime import datetime, timezone
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
-
 from relayline.operators.routing import relay_routes
 from relayline.schemas import LANDING_SCHEMA
 from relayline.sinks.publish import receipts_of, send_messages

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_str(definition).encode_batch
+        self._encode = Tokenizer.from_str(definition).encode_batch_fast
         self._forget()
 
     def _forget(self) -> None:
@@ -58,11 +59,11 @@ class WordTokenizer:
         ids = [x.ids for x in self._encode(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self._ids) + np.cumsum(counts) - counts
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
-        order = np.argsort(all_keys := np.concatenate([self._keys, keys]), kind="stable")
-        self._keys = all_keys[order]
-        self._at = np.concatenate([self._at, at])[order]
-        self._counts = np.concatenate([self._counts, counts])[order]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))
+        place = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, place, keys)
+        self._at = np.insert(self._at, place, at)
+        self._counts = np.insert(self._counts, place, counts)
         self._ids = np.concatenate([self._ids, flat])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ class WordTokenizer:
         keys, first, which = np.unique(hash_spans(data, words.starts, words.ends), return_index=True, return_inverse=True)
         if len(self._keys) > KNOWN_WORDS:
             self._forget()
-        new = ~np.isin(keys, self._keys, assume_unique=True)
+        new = np.searchsorted(self._keys, keys, "right") == np.searchsorted(self._keys, keys)
         if new.any():
             self._learn(data, keys[new], words.starts[first[new]], words.ends[first[new]])
         place = np.searchsorted(self._keys, keys)[which]

@@ -11,7 +11,7 @@ their own ledger row. Columns other than the identifier and the text are not rea
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,17 +89,18 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
     return let(tokens, of_words)
 
 
-def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: its measurements and ``failed``, the bits of the rules it fails."""
-    text = docs.select(F.col(id_col), whole_text(F.col(text_col)).alias("_text"))
+def quality_ledger(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row for each document: the columns to ``keep``, its measurements, and ``failed``, the
+    bits of the rules it fails. A kept column with the name of a measurement is lost to it."""
+    text = docs.select(F.struct(*keep).alias("_kept"), whole_text(F.col(text_col)).alias("_text"))
     parts = text.select(
-        id_col,
+        "_kept",
         "_text",
         words(F.col("_text")).alias("_words"),
         F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
     )
     measured = parts.select(
-        id_col,
+        "_kept",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length("_text") - F.length(F.regexp_replace("_text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
@@ -112,7 +113,8 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measured.withColumn("failed", failed)
+    rated = measured.withColumn("failed", failed)
+    return rated.select(*(F.col("_kept")[c].alias(c) for c in keep if c not in rated.columns), *rated.columns[1:])
 
 
 def passes(policy: Policy) -> Column:

@@ -32,7 +32,7 @@ CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 8192
 #: Words whose ids a task keeps in memory before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 
 
 class WordTokenizer:

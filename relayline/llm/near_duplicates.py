@@ -8,7 +8,8 @@ verified on their full sets, and links make groups.
 
 Texts with equal sets are one class and are sketched into bands once. In each band's bucket all
 classes are first compared with the smallest one. Only where that leaves a bucket in several groups
-are pairs across groups compared, so large groups of copies never turn into all their pairs.
+are its documents compared across groups, and only if they share one of their rarest shingles. So
+neither large groups of copies nor passages that many documents share turn into all their pairs.
 
 With 64 bands of 6 coordinates, a pair at the least similarity of 0.75 is missed with a chance of
 four in a million. Null and empty texts and texts without words have an empty set and are linked
@@ -23,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
@@ -157,6 +158,51 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _close(a: str, b: str, percent: int) -> str:
+    """Sets of these sizes can be similar enough."""
+    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+
+
+def _sharing_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of documents of different components that can be similar, none left out.
+
+    Similar sets can't differ in all of their rarest shingles: if each set is put in order of how many
+    documents have a shingle, the beginnings that are just longer than what similar sets may differ
+    in have one in common. A passage that many documents share comes late in that order, so it
+    makes no pairs.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = shingle_sets(part.data, part.bounds)
+            owner = pa.array(sets.document)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.rows.column("doc_id").take(owner), part.rows.column("component").take(owner),
+                    pa.array(sets.sizes[sets.document], pa.int64()), pa.array((sets.keys & _HASH_MASK).view(np.int64)),
+                ],
+                names=["doc_id", "component", "n", "shingle"],
+            )
+
+    listed = stored(
+        texts.select("doc_id", "component", "text").mapInArrow(list_shingles, "doc_id long, component long, n long, shingle long"),
+        "shingles",
+    )
+    counts = listed.groupBy("shingle").agg(
+        F.count("*").alias("found_in"), (F.min("component") < F.max("component")).alias("across")
+    )
+    rarest = Window.partitionBy("doc_id").orderBy("found_in", "shingle")
+    first = (
+        listed.join(counts, "shingle").withColumn("place", F.row_number().over(rarest))
+        .where(f"across and place <= n - ceil({percent} * n / 100) + 1").select("doc_id", "component", "n", "place", "shingle")
+    )
+    left = first.toDF("a", "group_a", "n_a", "place_a", "shingle")
+    right = first.toDF("b", "group_b", "n_b", "place_b", "shingle")
+    # From the first shingle that two sets share, no more follow than either set has left.
+    enough = f"{100 + percent} * (1 + least(n_a - place_a, n_b - place_b)) >= {percent} * (n_a + n_b)"
+    return left.join(right, "shingle").where("a < b and group_a <> group_b").where(enough).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest identifier in the document's group."""
     ship_package(docs.sparkSession)
@@ -172,32 +218,20 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("a")).where("size > 1")
     # Only buckets with company stay: few of all, whatever the corpus.
     buckets = stored(members.join(shared, "key"), "buckets")
-
-    def close(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-
-    firsts = buckets.where("a = doc_id").select("key", F.col("n").alias("n_a"))
-    pairs = stored(
-        buckets.where("a <> doc_id").join(firsts, "key").where(close("n", "n_a"))
-        .select("a", F.col("doc_id").alias("b")).distinct(),
-        "pairs",
-    )
     involved = buckets.select("doc_id").distinct().hint("shuffle_hash")
     texts = stored(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    others = buckets.where("a <> doc_id").select("key", "a", F.col("doc_id").alias("b"), "n")
+    firsts = buckets.where("a = doc_id").select("key", F.col("n").alias("n_a"))
+    pairs = stored(others.join(firsts, "key").where(_close("n", "n_a", percent)).select("a", "b").distinct(), "pairs")
     links = stored(_similar(pairs, texts, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     placed = buckets.where("size > 2").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_buckets = stored(placed.join(split.select("key"), "key", "left_semi"), "open")
-    left = open_buckets.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
-    right = open_buckets.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("group_b"))
-    across = (
-        left.join(right, "key").where("a < b and group_a <> group_b").where(close("n_a", "n_b"))
-        .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    )
+    apart = placed.join(split.select("key"), "key", "left_semi").select("doc_id", "component").distinct()
+    across = _sharing_rare_shingles(texts.join(apart, "doc_id"), percent).join(pairs, ["a", "b"], "left_anti")
     more = stored(_similar(across, texts, percent), "links")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "groups")

@@ -43,7 +43,7 @@ class Block(NamedTuple):
 
 
 def text_blocks(docs: DataFrame, flag: Column | None = None) -> DataFrame:
-    """The documents' texts, stored once in blocks of about 4 MB before compression."""
+    """The documents' texts, stored once in blocks of about 3 MB before compression."""
     ship_package(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from relayline.llm.text import find_words, hash_runs, hash_spans, mix
 from relayline.sources.tables import read_table
 
 #: Added to every count, so that no bigram of the vocabulary is impossible.
-SMOOTHING = 0.01
+SMOOTHING = 0.1
 
 
 class Grams(NamedTuple):

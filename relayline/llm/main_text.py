@@ -4,7 +4,8 @@ Markup is stripped to lines, one for each block of the page. The text lengths of
 lines are summed over a sliding window. The main text begins where those sums surge and ends
 where they dive, and everything between is kept. Text that the markup itself marks as something
 else (navigation, forms, adverts, comments and the like) has no length and is never kept, nor has
-text outside the article where a page marks one. Link text has no length, but is kept between.
+text outside the article where a page marks one. Elsewhere link text has no length, but is kept
+between lines that have some.
 
 Null and empty pages, and pages without such a surge, have an empty main text.
 """
@@ -132,14 +133,16 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     """The text between the surge and dive points of a page, with single spaces."""
     lines = [line for line in page_lines(page) if line.length or line.parts]
     marked = max((line.article for line in lines if line.length), default=0)
-    lengths = [line.length if line.article >= marked else 0 for line in lines]
+    # Inside a marked article, links are part of its text.
+    lengths = [(len("".join(x.parts).strip()) if marked else x.length) if x.article >= marked else 0 for x in lines]
     least = 1 if marked else surge
     kept = [False] * len(lines)
     total = sum(lengths[: window - 1])
     for first in range(len(lines)):
         total += lengths[first + window - 1] if first + window <= len(lines) else 0
         if total >= least:
-            for k in range(first, min(first + window, len(lines))):
+            filled = [k for k in range(first, min(first + window, len(lines))) if lengths[k]]
+            for k in range(filled[0], filled[-1] + 1):
                 kept[k] = lines[k].article >= marked
         total -= lengths[first]
     texts = (html.unescape("".join(line.parts)) for line, keep in zip(lines, kept) if keep)

@@ -7,14 +7,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from relayline.functions.timeutil import utc_date
 from relayline.functions.topics import subscription_id
 from relayline.operators import deliveries as D
-from relayline.operators.joins import broadcast_if_small
 from relayline.operators.routing import relay_routes, with_reason
 from relayline.operators.stores import merge_message_batch, read_message_store
-from relayline.schemas import LANDING_COLUMNS
+from relayline.schemas import LANDING_COLUMNS, LANDING_SCHEMA
 from relayline.sinks.versioned import VersionedTable
 from relayline.sources.tables import read_table
 from relayline.workspace import new_work_dir
@@ -51,12 +51,13 @@ def write_partitioned(landed: DataFrame, folder: str) -> None:
     """Write landed rows partitioned by subscription id and UTC publish date.
 
     Dynamic partition overwrite replaces only the partitions present in the
-    input, so rewriting one date leaves the others alone.
+    input, so rewriting one date leaves the others alone. Adaptive execution
+    splits a group that is too large for one task.
     """
     (
         landed.withColumn("sub_id", subscription_id("subscription"))
         .withColumn("publish_date", utc_date("publish_time"))
-        .repartition("sub_id", "publish_date")
+        .hint("rebalance", "sub_id", "publish_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sub_id", "publish_date")
@@ -68,8 +69,9 @@ def partitioned_landing(spark: SparkSession, tables: str, folder: str | None = N
     """The landing table laid out by subscription id and publish date, read back."""
     folder = folder or new_work_dir(spark, "landing-partitioned")
     write_partitioned(read_table(spark, tables, LANDING), folder)
-    back = spark.read.option("basePath", folder).parquet(folder)
-    return back.select(*LANDING_COLUMNS, F.col("sub_id").cast("string"), F.col("publish_date").cast("date"))
+    # Declared types keep identifiers such as 007 as they are.
+    schema = StructType([*LANDING_SCHEMA.fields]).add("sub_id", "string").add("publish_date", "date")
+    return spark.read.schema(schema).parquet(folder)
 
 
 RETENTION_AS_OF = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -82,7 +84,7 @@ def retention_verdicts(landed: DataFrame, subscriptions: DataFrame, topics: Data
     ).select("subscription", "retention_hours")
     cutoff_us = F.lit(int(as_of.timestamp() * 1_000_000)) - F.col("retention_hours").cast("bigint") * 3_600_000_000
     purge = F.col("retention_hours").isNotNull() & (F.unix_micros("publish_time") < cutoff_us)
-    return landed.join(broadcast_if_small(retention), "subscription", "left").withColumn(
+    return landed.join(retention, "subscription", "left").withColumn(
         "_purge", F.coalesce(purge, F.lit(False))
     )
 

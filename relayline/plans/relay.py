@@ -61,7 +61,6 @@ def relay_stream(
     root = (root or new_work_dir(spark, "relay")).rstrip("/")
     topic_dir = f"{root}/topic"
     factory = factory or FilePublisherFactory(topic_dir)
-    landed_rows = read_table(spark, tables, LANDING).count()
     query = start_relay(
         _landing_stream(spark, tables),
         relay_routes(read_table(spark, tables, "subscriptions")),
@@ -72,7 +71,7 @@ def relay_stream(
         mode=mode,
         max_in_flight=max_in_flight,
     )
-    drain(query, None if available_now else landed_rows)
+    drain(query)
     return root, topic_dir
 
 

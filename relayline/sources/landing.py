@@ -28,7 +28,7 @@ def landing_stream(
     table; ``max_files_per_trigger`` / ``max_bytes_per_trigger`` rate-limit
     each micro-batch.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -40,7 +40,7 @@ def landing_stream(
 
 def read_landing(spark: SparkSession, folder: str, *, file_glob: str | None = None) -> DataFrame:
     """The same landing folder read once as a table, for backfills and audits."""
-    reader = spark.read.schema(LANDING_SCHEMA)
+    reader = spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

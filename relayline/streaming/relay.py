@@ -18,7 +18,6 @@ Sends are at-least-once: the batch that was running at a crash is sent again.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 from typing import Callable, Optional
 
@@ -199,24 +198,13 @@ def start_relay_to_table(
     return queries
 
 
-def drain(query: StreamingQuery, expected_rows: Optional[int] = None, poll_seconds: float = 0.2) -> None:
+def drain(query: StreamingQuery) -> None:
     """Wait until a running query has processed what is available, then stop it.
 
-    For an available-now query this waits for it to finish. For a query on a
-    processing-time trigger, ``expected_rows`` (the number of rows landed when
-    the drain began) lets it stop as soon as committed batches, as reported in
-    the query's progress, have read that many rows, instead of waiting for the
-    next trigger to find no new data. Errors of the query are raised.
+    A query on a processing-time trigger needs its next trigger to find that
+    nothing is left, also after a restart. Errors of the query are raised.
     """
-    if query.isActive and expected_rows is not None:
-        seen: dict[int, int] = {}
-        while query.isActive and sum(seen.values()) < expected_rows:
-            for progress in query.recentProgress:
-                seen[progress["batchId"]] = progress["numInputRows"]
-            if sum(seen.values()) < expected_rows:
-                time.sleep(poll_seconds)
-        query.stop()
-    elif query.isActive:
+    if query.isActive:
         try:
             query.processAllAvailable()
         finally:

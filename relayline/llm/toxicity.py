@@ -23,8 +23,8 @@ from relayline.deploy import ship_package
 from relayline.llm.text import TextSlice, find_words, hash_spans, mix, text_slices
 from relayline.sources.tables import read_table
 
-#: Labelled documents that the weights are learned from, at most.
-TRAINING_DOCUMENTS = 6000
+#: Labelled documents that the weights are learned from, at most. A third of them may be toxic.
+TRAINING_DOCUMENTS = 3000
 #: Beginnings of words that count as features of their own, in bytes.
 PREFIXES = (4, 5, 6)
 #: How far beyond chance a feature must go with toxic documents to get a weight: twice the
@@ -157,11 +157,12 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     ``labels`` has doc_id and toxic. The features of these documents alone are collected.
     """
     ship_package(docs.sparkSession)
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")
+    )
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    chosen = known.where("toxic > 0").orderBy(*order).limit(limit // 3).unionByName(
+        known.where("toxic <= 0").orderBy(*order).limit(limit - limit // 3)
     )
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

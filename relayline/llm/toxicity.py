@@ -28,8 +28,8 @@ TRAINING_DOCUMENTS = 3000
 #: Beginnings of words that count as features of their own, in bytes.
 PREFIXES = (4, 5, 6)
 #: How far beyond chance a feature must go with toxic documents to get a weight: twice the
-#: log-likelihood ratio. At 16, about one feature in 15,000 passes by accident.
-LEAST_EVIDENCE = 16.0
+#: log-likelihood ratio. At 24, about one feature in a million passes by accident.
+LEAST_EVIDENCE = 24.0
 STEPS = 150
 
 

@@ -46,58 +46,41 @@ def batch_statistics(spark: SparkSession, tables: str, trigger_seconds: float |
     )
 
 
-def deduplicated_stream(spark: SparkSession, tables: str, delay: str = "4 days") -> DataFrame:
-    """The landing stream without redeliveries of a (subscription, message_id) seen within the watermark."""
+def deduplicated_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing stream without redeliveries: one row per (subscription, message_id)."""
     root = new_work_dir(spark, "stream-dedup")
-    deduped = M.dedup_within_watermark(_stream(spark, tables), ["subscription", "message_id"], "publish_time", delay)
-    drain(M.start_scan(deduped, f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.schema(LANDING_SCHEMA).parquet(f"{root}/out")
+    stream = _stream(spark, tables, max_files_per_trigger)
+    drain(M.start_first_deliveries(stream, f"{root}/out", f"{root}/checkpoint", keys=["subscription", "message_id"]))
+    return M.read_batch_folders(spark, f"{root}/out", LANDING_SCHEMA).select(*LANDING_SCHEMA.names)
 
 
-def windowed_counts(spark: SparkSession, tables: str, delay: str = "4 days") -> DataFrame:
+def windowed_counts(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages and deliveries per subscription and one-minute publish window, from the stream."""
     root = new_work_dir(spark, "window-counts")
-    drain(
-        M.start_window_counts(
-            _stream(spark, tables, 1), f"{root}/updates", f"{root}/counts", f"{root}/checkpoint", delay=delay
-        )
-    )
+    stream = _stream(spark, tables, max_files_per_trigger)
+    drain(M.start_window_counts(stream, f"{root}/updates", f"{root}/counts", f"{root}/checkpoint"))
     return M.window_counts(M.read_batch_folders(spark, f"{root}/counts", M.WINDOW_COUNT_SCHEMA))
 
 
-KEYED_MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("subscription", T.StringType()),
-        T.StructField("ordering_key", T.StringType()),
-        T.StructField("message_id", T.StringType()),
-        T.StructField("publish_time", T.TimestampType()),
-    ]
-)
-
-
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
-def ordering_key_sessions(spark: SparkSession, tables: str, delay: str = "4 days") -> DataFrame:
+def ordering_key_sessions(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per ordering key: bursts separated by 30 minutes of publish-time silence.
 
-    A first query de-duplicates keyed messages within the watermark into a
-    folder (exactly once); a second streams that folder into per-(key, 30
-    minute bucket) aggregates, from which the sessions are stitched.
+    The stream keeps each keyed message once and aggregates it per key and 30 minute bucket;
+    the sessions are stitched from the buckets.
     """
     root = new_work_dir(spark, "key-sessions")
     keys = ["subscription", "ordering_key"]
     keyed = (
-        _stream(spark, tables)
+        _stream(spark, tables, max_files_per_trigger)
         .where(F.col("ordering_key") != "")
         .select("subscription", "ordering_key", "message_id", "publish_time")
     )
-    deduped = M.dedup_within_watermark(keyed, ["subscription", "message_id"], "publish_time", delay)
-    drain(M.start_scan(deduped, f"{root}/messages", f"{root}/checkpoint-messages"))
-    messages = spark.readStream.schema(KEYED_MESSAGE_SCHEMA).parquet(f"{root}/messages")
     drain(
         M.start_session_buckets(
-            messages, f"{root}/buckets", f"{root}/checkpoint-buckets", keys=keys, gap_us=SESSION_GAP_US, delay=delay
+            keyed, f"{root}/messages", f"{root}/buckets", f"{root}/checkpoint", keys=keys, gap_us=SESSION_GAP_US
         )
     )
     schema = T.StructType(
@@ -111,5 +94,5 @@ def ordering_key_sessions(spark: SparkSession, tables: str, delay: str = "4 days
             T.StructField("batch_id", T.LongType()),
         ]
     )
-    buckets = M.latest_buckets(M.read_batch_folders(spark, f"{root}/buckets", schema), keys)
+    buckets = M.combined_buckets(M.read_batch_folders(spark, f"{root}/buckets", schema), keys)
     return merge_buckets(buckets, keys, SESSION_GAP_US)

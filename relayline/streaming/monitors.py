@@ -1,9 +1,14 @@
 """Stream monitors over the landing stream: scans, per-batch actions and statistics,
-windowed message counts, watermark de-duplication and ordering-key sessions.
+windowed message counts, first deliveries and ordering-key sessions.
 
 Outputs that a batch writes go to ``<folder>/batch_id=<n>`` with overwrite, so
 a batch that reruns after a crash replaces what it wrote; checkpoints keep the
-batch ids and the aggregation state across restarts.
+batch ids across restarts.
+
+Monitors that compare a batch with earlier ones keep what they have seen in such
+a folder, partitioned by UTC publish date, and read back only the dates that the
+batch touches. A row may therefore land however late without being dropped, and
+no state grows in executor memory. All deliveries of a message have its publish time.
 """
 
 from __future__ import annotations
@@ -13,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.operators.sessions import bucket_column
+from relayline.functions.timeutil import utc_date
+from relayline.operators.sessions import session_buckets
 
 
 def _trigger(writer, trigger_seconds: float | None):
@@ -82,9 +88,50 @@ def read_batch_folders(spark: SparkSession, folder: str, schema: T.StructType) -
     return spark.read.schema(schema).option("basePath", folder).parquet(folder)
 
 
-def dedup_within_watermark(stream: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
-    """Drop rows whose ``keys`` were already seen within ``delay`` of event time."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+def _publish_date(time: str):
+    return F.coalesce(utc_date(time).cast("string"), F.lit("unknown")).alias("publish_date")
+
+
+def _write_dated(rows: DataFrame, folder: str, batch_id: int) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("publish_date")
+    writer.parquet(f"{folder}/batch_id={batch_id}")
+
+
+def _on_dates_of(rows: DataFrame):
+    """Condition that a row has one of the publish dates of ``rows``; prunes the folders to read."""
+    return F.col("publish_date").isin([r.publish_date for r in rows.select("publish_date").distinct().collect()])
+
+
+def start_first_deliveries(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    keys: list[str],
+    then=None,
+    trigger_seconds: float | None = None,
+) -> StreamingQuery:
+    """Keep one row for each distinct ``keys`` of the stream, in ``output``.
+
+    A batch keeps the rows whose keys no earlier batch has. Null keys are equal to each other.
+    ``then(kept, batch_id)`` is run on what each batch has kept. ``stream`` needs ``publish_time``.
+    """
+    dated = T.StructField("publish_date", T.StringType())
+    schema = T.StructType([*stream.schema.fields, dated, T.StructField("batch_id", T.LongType())])
+
+    def action(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("*", _publish_date("publish_time")).dropDuplicates(keys)
+        if batch_id:
+            earlier = read_batch_folders(batch.sparkSession, output, schema).where(F.col("batch_id") < batch_id)
+            on_dates = _on_dates_of(batch.select(_publish_date("publish_time")))
+            seen = earlier.where(on_dates).select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
+            rows = rows.join(seen, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys], "left_anti")
+        _write_dated(rows, output, batch_id)
+        if then:
+            kept = read_batch_folders(batch.sparkSession, output, schema).where(F.col("batch_id") == batch_id)
+            then(kept.select(*stream.columns), batch_id)
+
+    return start_dispatch(stream, action, checkpoint, trigger_seconds)
 
 
 WINDOW_UPDATE_SCHEMA = T.StructType(
@@ -92,7 +139,8 @@ WINDOW_UPDATE_SCHEMA = T.StructType(
         T.StructField("subscription", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("message_id", T.StringType()),
-        T.StructField("ack_ids", T.ArrayType(T.StringType())),
+        T.StructField("ack_id", T.StringType()),
+        T.StructField("publish_date", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -108,48 +156,37 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 
 
 def start_window_counts(
-    stream: DataFrame,
-    updates: str,
-    counts: str,
-    checkpoint: str,
-    *,
-    delay: str = "4 days",
-    trigger_seconds: float | None = None,
+    stream: DataFrame, updates: str, counts: str, checkpoint: str, *, trigger_seconds: float | None = None
 ) -> StreamingQuery:
     """Count messages and deliveries per (subscription, one-minute publish window) as rows land.
 
-    The stateful aggregation keeps, per (subscription, window, message), the
-    set of its ack ids - one message's deliveries, so no state entry is large.
-    In update mode each batch writes the entries it changed to ``updates``,
-    then recounts only the windows it touched from all updates so far and
-    writes them to ``counts``, keyed by window; :func:`window_counts` keeps
-    the latest count of each window. Windows older than the watermark
-    ``delay`` leave the state store.
+    Each batch writes the keys of its deliveries to ``updates``, then recounts the windows that
+    it touches and writes them to ``counts``, keyed by window; :func:`window_counts` keeps the
+    latest count of each window.
     """
-    per_message = (
-        stream.withWatermark("publish_time", delay)
-        .groupBy("subscription", F.window("publish_time", "1 minute").alias("w"), "message_id")
-        .agg(F.collect_set("ack_id").alias("ack_ids"))
-        .select("subscription", F.col("w.start").alias("window_start"), "message_id", "ack_ids")
-    )
 
     def action(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
-        spark = batch.sparkSession
-        history = read_batch_folders(spark, updates, WINDOW_UPDATE_SCHEMA).where(F.col("batch_id") <= batch_id)
-        touched = spark.read.parquet(f"{updates}/batch_id={batch_id}").select("subscription", "window_start").distinct()
-        latest = history.join(touched, ["subscription", "window_start"], "left_semi").groupBy(
-            "subscription", "window_start", "message_id"
-        ).agg(F.max_by("ack_ids", "batch_id").alias("ack_ids"))
+        deliveries = batch.select(
+            "subscription", F.window("publish_time", "1 minute").start.alias("window_start"), "message_id", "ack_id"
+        ).distinct()
+        _write_dated(deliveries.select("*", _publish_date("window_start")), updates, batch_id)
+        landed = read_batch_folders(batch.sparkSession, updates, WINDOW_UPDATE_SCHEMA).where(F.col("batch_id") <= batch_id)
+        added = landed.where(F.col("batch_id") == batch_id)
+        touched = added.select("subscription", "window_start").distinct()
+        per_message = (
+            landed.where(_on_dates_of(added))
+            .join(touched, ["subscription", "window_start"], "left_semi")
+            .groupBy("subscription", "window_start", "message_id")
+            .agg(F.count_distinct("ack_id").alias("deliveries"))
+        )
         (
-            latest.groupBy("subscription", "window_start")
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.size("ack_ids")).cast("bigint").alias("deliveries"))
+            per_message.groupBy("subscription", "window_start")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("deliveries").alias("deliveries"))
             .write.mode("overwrite")
             .parquet(f"{counts}/batch_id={batch_id}")
         )
 
-    writer = per_message.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(action)
-    return _trigger(writer, trigger_seconds).start()
+    return start_dispatch(stream, action, checkpoint, trigger_seconds)
 
 
 def window_counts(counts: DataFrame) -> DataFrame:
@@ -160,43 +197,31 @@ def window_counts(counts: DataFrame) -> DataFrame:
 
 
 def start_session_buckets(
-    messages: DataFrame,
-    output: str,
+    stream: DataFrame,
+    messages: str,
+    buckets: str,
     checkpoint: str,
     *,
     keys: list[str],
     gap_us: int,
-    delay: str = "4 days",
     trigger_seconds: float | None = None,
 ) -> StreamingQuery:
     """Stream the per-(key, gap bucket) aggregates that sessions are built from.
 
-    A streaming aggregation in update mode keeps first time, last time and
-    count per key and bucket; each batch writes the buckets it changed, and
-    :func:`latest_buckets` reads their final state. Buckets older than the
-    watermark ``delay`` leave the state store.
+    Each message counts in the batch that first has it, so a batch writes the aggregates of
+    its own new messages alone, and :func:`combined_buckets` adds them up.
     """
-    buckets = (
-        messages.withWatermark("publish_time", delay)
-        .groupBy(*keys, bucket_column("publish_time", gap_us).alias("bucket"))
-        .agg(
-            F.min("publish_time").alias("first_at"),
-            F.max("publish_time").alias("last_at"),
-            F.count(F.lit(1)).alias("messages"),
-        )
-    )
 
-    def action(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    def action(kept: DataFrame, batch_id: int) -> None:
+        session_buckets(kept, keys, "publish_time", gap_us).write.mode("overwrite").parquet(f"{buckets}/batch_id={batch_id}")
 
-    writer = buckets.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(action)
-    return _trigger(writer, trigger_seconds).start()
+    return start_first_deliveries(
+        stream, messages, checkpoint, keys=["subscription", "message_id"], then=action, trigger_seconds=trigger_seconds
+    )
 
 
-def latest_buckets(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The final state of each (key, bucket) among the written updates."""
-    return (
-        updates.groupBy(*keys, "bucket")
-        .agg(F.max_by(F.struct("first_at", "last_at", "messages"), "batch_id").alias("_b"))
-        .select(*keys, "bucket", "_b.first_at", "_b.last_at", "_b.messages")
+def combined_buckets(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each (key, bucket) over all batches."""
+    return parts.groupBy(*keys, "bucket").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("messages").alias("messages")
     )

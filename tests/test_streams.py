@@ -5,10 +5,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from relayline.operators.sessions import merge_buckets
+from relayline.plans import streams
 from relayline.schemas import LANDING_SCHEMA
 from relayline.sources.landing import landing_stream
+from relayline.sources.tables import read_table
 from relayline.streaming import monitors as M
 from relayline.streaming.relay import drain
+from tests.compare import spark_rows
 
 T0 = datetime(2026, 3, 3, 10, 0, tzinfo=timezone.utc)
 SUB = "projects/demo/subscriptions/in"
@@ -68,16 +71,27 @@ def test_sessions_merge_when_a_late_message_bridges_them(spark, work):
     keyed = _stream(spark, landing).where(F.col("ordering_key") != "").select(
         "subscription", "ordering_key", "message_id", "publish_time"
     )
-    deduped = M.dedup_within_watermark(keyed, ["subscription", "message_id"], "publish_time", "4 days")
-    drain(M.start_scan(deduped, f"{work}/m", f"{work}/c1"))
-    messages = spark.readStream.schema(deduped.schema).parquet(f"{work}/m")
     gap = 30 * 60 * 1_000_000
     keys = ["subscription", "ordering_key"]
-    drain(M.start_session_buckets(messages, f"{work}/b", f"{work}/c2", keys=keys, gap_us=gap))
-    buckets = M.latest_buckets(spark.read.parquet(f"{work}/b"), keys)
+    drain(M.start_session_buckets(keyed, f"{work}/m", f"{work}/b", f"{work}/c", keys=keys, gap_us=gap))
+    buckets = M.combined_buckets(spark.read.parquet(f"{work}/b"), keys)
     got = sorted(
         (r.ordering_key, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.messages)
         for r in merge_buckets(buckets, keys, gap).collect()
     )
     t = lambda m: (T0 + timedelta(minutes=m)).replace(tzinfo=None)
     assert got == [("j", t(51), t(81), 1), ("k", t(0), t(80), 4)]
+
+
+def test_results_do_not_depend_on_how_late_rows_land(spark, work, data_dir):
+    """Four files in random order, one for each batch, give what a single batch gives."""
+    whole = f"{data_dir}/sf0.01"
+    landed = read_table(spark, whole, "pulled_messages")
+    landed.repartition(4, F.rand(5)).write.parquet(f"{work}/pulled_messages.parquet")
+    for job in (streams.windowed_counts, streams.ordering_key_sessions):
+        together, apart = job(spark, whole), job(spark, work, max_files_per_trigger=1)
+        assert sorted(spark_rows(apart), key=repr) == sorted(spark_rows(together), key=repr)
+    kept = streams.deduplicated_stream(spark, work, max_files_per_trigger=1)
+    messages = landed.select("subscription", "message_id").distinct()
+    assert kept.count() == messages.count() == kept.select("subscription", "message_id").distinct().count()
+    assert kept.join(landed, ["ack_id", "message_id", "data"], "left_anti").where("data is not null").isEmpty()

@@ -1,14 +1,16 @@
 """Small atomic file operations through Hadoop's FileSystem API.
 
 Used on the Spark driver to publish a new version of a table folder by writing
-a pointer file and renaming it into place, which is atomic on HDFS and POSIX
-file systems. Works for any URI scheme the cluster's Hadoop configuration knows.
+a file under a temporary name and renaming it to one that must not exist yet.
+Works for any URI scheme the cluster's Hadoop configuration knows.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,26 +38,51 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file atomically: write a sibling, then rename over."""
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the files in ``folder`` that match a glob pattern, sorted."""
+    jvm, fs, hpath = _fs_and_path(spark, folder)
+    return sorted(x.getPath().getName() for x in fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, pattern)) or [])
+
+
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes of all files below ``paths``."""
+    found = [_fs_and_path(spark, path) for path in paths]
+    return sum(fs.getContentSummary(hpath).getLength() for _, fs, hpath in found)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that appears whole; False if the path is already taken.
+
+    Needs a file system whose rename is atomic and refuses an existing target, such as HDFS.
+    Local ones don't refuse it, so there a hard link takes the name.
+    """
     jvm, fs, hpath = _fs_and_path(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"._tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    if fs.getUri().getScheme() == "file":
+        own, target = tmp.toUri().getPath(), hpath.toUri().getPath()
+        with open(own, "x", encoding="utf-8") as file:
+            file.write(text)
+        try:
+            os.link(own, target)
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(own)
+        return True
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
     )
-    rename_opts = jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = getattr(rename_opts, "OVERWRITE")
-    arr = spark.sparkContext._gateway.new_array(rename_opts, 1)
-    arr[0] = overwrite
-    fc.rename(tmp, hpath, arr)
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    _, fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(tmp, hpath, no_options)
+    except Py4JJavaError as error:
+        fs.delete(tmp, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

@@ -149,7 +149,8 @@ def read_message_store(table) -> DataFrame | None:
 
 def compact_message_store(table) -> str:
     """Fold base and deltas into a new base folder, swapped in atomically."""
-    return table.commit(fold_messages(table.read()))
+    paths = table.current_paths()
+    return table.commit(fold_messages(table.read(paths=paths)), replaces=paths)
 
 
 def fold_receipts(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from relayline.operators.acks import dead_lettered
 from relayline.sinks.publish import receipts_of, send_messages
 from relayline.sinks.publisher import FilePublisherFactory
-from relayline.sources.subscription import FileAcknowledgerFactory, acknowledge
+from relayline.sources.subscription import FileAcknowledgerFactory, acknowledge_at_source
 from relayline.sources.tables import read_table
 from relayline.workspace import new_work_dir
 
@@ -21,8 +21,9 @@ def route_dead_letters(
 
     The dead-lettered set is written once and everything else reads it back,
     so the sends, receipts and acknowledgements agree. A delivery is
-    acknowledged only once its dead-letter send has a receipt; messages with
-    a null payload cannot be published and are left unacknowledged.
+    acknowledged only once its dead-letter send has a receipt, by the client that
+    ``acknowledger(subscription)`` makes; messages with a null payload cannot be
+    published, go to ``quarantine`` and are left unacknowledged.
     """
     root = (root or new_work_dir(spark, "dead-letters")).rstrip("/")
     dead_lettered(
@@ -31,10 +32,15 @@ def route_dead_letters(
         read_table(spark, tables, "subscriptions"),
     ).write.mode("overwrite").parquet(f"{root}/dead_lettered")
     rows = spark.read.parquet(f"{root}/dead_lettered")
+    rows.where(F.col("data").isNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     messages = rows.where(F.col("data").isNotNull()).select(
         F.col("dead_letter_topic").alias("topic"), "data", "ack_id", F.md5("data").alias("payload_md5")
     )
     sent = send_messages(messages, publisher or FilePublisherFactory(f"{root}/topic"))
     receipts_of(sent, 0, "ack_id").write.mode("overwrite").parquet(f"{root}/receipts")
-    acknowledge(spark.read.parquet(f"{root}/receipts"), acknowledger or FileAcknowledgerFactory(f"{root}/acks"))
+    confirmed = spark.read.parquet(f"{root}/receipts").select("ack_id")
+    acknowledge_at_source(
+        rows.select("subscription", "ack_id").join(confirmed, "ack_id", "left_semi"),
+        acknowledger or FileAcknowledgerFactory(f"{root}/acks"),
+    )
     return rows

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relayline import fsutil
 from relayline.functions.timeutil import utc_date
 from relayline.functions.topics import subscription_id
 from relayline.operators import deliveries as D
@@ -118,13 +119,9 @@ def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int =
     both. A streaming relay keeps watching the folder it was started on,
     which compaction never writes to, so no compacted row is sent again.
     """
-    current = table.read()
-    folder = table.current_path()
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    total = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
-    n = max(1, -(-total // int(target_file_bytes)))
-    return table.commit(current.coalesce(n))
+    paths = table.current_paths()
+    n = max(1, -(-fsutil.total_bytes(spark, paths) // int(target_file_bytes)))
+    return table.commit(table.read(paths=paths).coalesce(n), replaces=paths)
 
 
 def compacted_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

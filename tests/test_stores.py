@@ -1,7 +1,9 @@
 """Merge laws of the keyed stores, and the versioned table swap."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from relayline.operators.stores import MESSAGE_STORE_COLUMNS, merge_messages, merge_receipts
@@ -63,6 +65,19 @@ def test_versioned_table_swaps_whole_versions(spark, work):
     assert spark.read.parquet(first).count() == 3
 
 
+def test_versioned_table_keeps_what_overlapping_writers_add(spark, work):
+    table = VersionedTable(spark, f"{work}/table")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda k: table.append(spark.range(10 * k, 10 * k + 10)), range(4)))
+    assert table.version() == 4 and sorted(r.id for r in table.read().collect()) == list(range(40))
+    read = table.current_paths()
+    table.append(spark.range(40, 50))
+    table.commit(table.read(paths=read).coalesce(1), replaces=read)
+    assert len(table.current_paths()) == 2 and table.read().count() == 50
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.commit(spark.range(1), replaces=read)
+
+
 def test_delta_store_equals_one_merge_and_survives_compaction(spark, work):
     from relayline.operators.stores import compact_message_store, merge_message_batch, read_message_store
 

@@ -164,26 +164,3 @@ def end_to_end_latency(
         (F.col("_p99") / F.lit(1e6)).alias("p99_latency_s"),
         "max_latency_s",
     )
-
-
-def clean_receipts(receipts: DataFrame) -> DataFrame:
-    """One receipt per (topic short id, output message): earliest confirmation, then smallest batch.
-
-    ``confirmed_at_text`` is rewritten from ``confirmed_at`` in UTC.
-    """
-    kept = F.min_by(
-        F.struct("confirmed_at", "payload_md5", "batch_id"), F.struct("confirmed_at", "batch_id")
-    )
-    return (
-        normalised_receipts(receipts)
-        .groupBy("topic", "output_message_id")
-        .agg(kept.alias("_k"))
-        .select(
-            "topic",
-            "output_message_id",
-            F.col("_k.confirmed_at").alias("confirmed_at"),
-            utc_text("_k.confirmed_at").alias("confirmed_at_text"),
-            F.col("_k.payload_md5").alias("payload_md5"),
-            F.col("_k.batch_id").alias("batch_id"),
-        )
-    )

@@ -52,17 +52,20 @@ def relay_stream(
     available_now: bool = False,
     mode: str = "sequential",
     max_in_flight: int = 100,
+    max_files_per_trigger: int | None = 1000,
     factory=None,
 ) -> tuple[str, str]:
     """Run the relay on the landing table until everything landed is relayed.
 
+    ``max_files_per_trigger`` bounds a micro-batch, and so what is sent again after a failure.
+
     Returns the work folder and the topic folder the messages went to.
     """
     root = (root or new_work_dir(spark, "relay")).rstrip("/")
     topic_dir = f"{root}/topic"
     factory = factory or FilePublisherFactory(topic_dir)
     query = start_relay(
-        _landing_stream(spark, tables),
+        _landing_stream(spark, tables, max_files_per_trigger),
         relay_routes(read_table(spark, tables, "subscriptions")),
         factory,
         RelayFolders.under(root),

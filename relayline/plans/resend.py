@@ -17,8 +17,11 @@ from relayline.workspace import new_work_dir
 PAIR = ["topic", "payload_md5"]
 
 
-def payload_per_pair(landed: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """For each (relay topic, repaired-payload MD5): the output path and the repaired bytes."""
+def payload_per_pair(landed: DataFrame, subscriptions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` (relay topic, repaired-payload MD5): the output path and the repaired bytes.
+
+    Other payloads are left out before the grouping, so they are not shuffled by it.
+    """
     routes = subscriptions.where(F.col("relay_topic").isNotNull()).select("subscription", "project", "relay_topic")
     repaired = (
         landed.where(F.col("data").isNotNull())
@@ -30,6 +33,7 @@ def payload_per_pair(landed: DataFrame, subscriptions: DataFrame) -> DataFrame:
             "ack_id",
         )
         .withColumn("payload_md5", F.md5("data"))
+        .join(wanted.select(*PAIR), PAIR, "left_semi")
     )
     return repaired.groupBy(*PAIR).agg(F.min_by(F.struct("path", "data"), "ack_id").alias("_p")).select(
         *PAIR, F.col("_p.path").alias("path"), F.col("_p.data").alias("data")
@@ -61,9 +65,7 @@ def resend_until_reconciled(
         *PAIR, "expected", "recorded"
     ).write.mode("overwrite").parquet(f"{root}/start")
     start = spark.read.parquet(f"{root}/start")
-    payload_per_pair(landed, subscriptions).join(start, PAIR, "left_semi").write.mode("overwrite").parquet(
-        f"{root}/payloads"
-    )
+    payload_per_pair(landed, subscriptions, start).write.mode("overwrite").parquet(f"{root}/payloads")
     payloads = spark.read.parquet(f"{root}/payloads")
 
     def still_missing() -> DataFrame:

@@ -22,23 +22,6 @@ LANDING_SCHEMA = T.StructType(
 
 LANDING_COLUMNS = [f.name for f in LANDING_SCHEMA.fields]
 
-# The envelope a subscriber hands over for one delivery.
-INBOUND_SCHEMA = T.StructType(
-    [
-        T.StructField("message_id", T.StringType()),
-        T.StructField("ack_id", T.StringType()),
-        T.StructField("subscription", T.StringType()),
-        T.StructField("publish_time", T.TimestampType()),
-        T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("data", T.BinaryType()),
-    ]
-)
-
-# A payload-only message addressed to a topic path.
-OUTBOUND_SCHEMA = T.StructType(
-    [T.StructField("topic", T.StringType()), T.StructField("data", T.BinaryType())]
-)
-
 # One confirmed send.
 RECEIPT_SCHEMA = T.StructType(
     [

@@ -66,14 +66,14 @@ def _send_sequential(batches, factory, timeout_s) -> Iterator[pa.RecordBatch]:
 
 def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.RecordBatch]:
     client = factory()
-    in_flight: deque = deque()  # (batch number, row number, future), oldest first
+    in_flight: deque = deque()  # (batch number, row number, future, time it was confirmed), oldest first
     held: dict[int, pa.RecordBatch] = {}
     unsettled: dict[int, int] = {}
     confirmed: dict[int, tuple[list, list, list]] = {}
     errors: list[Exception] = []
 
     def settle_oldest() -> None:
-        b, r, fut = in_flight.popleft()
+        b, r, fut, confirmed_at = in_flight.popleft()
         unsettled[b] -= 1
         try:
             message_id = fut.result(timeout=timeout_s)
@@ -83,7 +83,17 @@ def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.
         keep, ids, times = confirmed.setdefault(b, ([], [], []))
         keep.append(r)
         ids.append(message_id)
-        times.append(_now_micros())
+        times.append(confirmed_at[0] if confirmed_at else _now_micros())
+
+    def send(b: int, r: int, topic: str, data: bytes) -> None:
+        confirmed_at: list[int] = []
+        try:
+            future = client.publish(topic, data)
+        except Exception as exc:  # as if the send had failed later
+            errors.append(exc)
+            return
+        future.add_done_callback(lambda _: confirmed_at.append(_now_micros()))
+        in_flight.append((b, r, future, confirmed_at))
 
     def finished() -> Iterator[pa.RecordBatch]:
         for b in [b for b in held if unsettled[b] == 0]:
@@ -103,7 +113,7 @@ def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.
                     settle_oldest()
                 if errors:
                     break
-                in_flight.append((b, r, client.publish(topic, data)))
+                send(b, r, topic, data)
             if errors:
                 break
             yield from finished()

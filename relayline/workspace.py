@@ -17,12 +17,14 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    When the session names none, a folder under the session's warehouse
-    location (shared storage on a cluster) is set as the checkpoint folder.
+    A local session that names none gets a folder under its warehouse location.
+    On a cluster that may be one machine's own disk, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         sc.setCheckpointDir(f"{warehouse}/_relayline_checkpoints")
         root = sc.getCheckpointDir()

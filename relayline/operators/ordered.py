@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relayline.workspace import new_work_dir
+
 
 def with_previous(
     df: DataFrame,
@@ -33,7 +35,10 @@ def with_previous(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Range boundaries are sampled, so the slices are stored: both uses below must see the same ones.
+    stored = new_work_dir(spark, "previous-rows")
+    df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id()).write.parquet(stored)
+    sliced = spark.read.parquet(stored)
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     carried = F.struct(*[F.col(c) for c in carry])
     local = sliced.withColumn("_prev", F.lag(carried).over(in_slice)).withColumn(

@@ -5,6 +5,9 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from relayline.operators.ordered import with_previous
 from relayline.operators.quantiles import exact_quantiles, relative_error_quantiles
 from relayline.operators.sessions import sessions
@@ -113,3 +116,13 @@ def test_sessions_match_brute_force(spark):
         want.append((key, start, prev + timedelta(minutes=30), n))
     norm = lambda xs: sorted((k, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for k, s, e, n in xs)
     assert norm(got) == norm(want)
+
+
+def test_previous_rows_of_a_hot_key_on_wide_rows(spark):
+    rows = spark.range(0, 40_000, 1, 7).selectExpr(
+        "if(id % 3 = 0, id % 50, -1) as k", "hash(id) as t", "id", "repeat(cast(id as string), 20) as wide"
+    )
+    got = with_previous(rows, ["k"], ["t", "id"], ["id"], partitions=9)
+    want = rows.withColumn("want", F.lag("id").over(Window.partitionBy("k").orderBy("t", "id"))).select("id", "want")
+    assert got.count() == 40_000
+    assert got.join(want, "id").where("not (prev_id <=> want)").isEmpty()

@@ -1,11 +1,9 @@
 """Benchmark passages in documents, also where some of their words were changed.
 
-The CGK embedding walks over a text with random steps: at each step it writes down the word it
-stands on, and whether it then moves on depends on the step and that word alone. Texts a few edits
-apart fall back into step soon, so their edit distance becomes a Hamming distance. Sampling some
-steps of the walk from each window of an item's size, several times over, gives keys that a passage
-and its altered copies are likely to share. Shared keys make candidates, which are verified by their
-exact edit distance in words.
+An item that may have ``e`` edits is cut into ``e + 1`` pieces of neighbouring words. Each edit alters
+one piece at most, so every copy within that limit still holds a whole piece, wherever its changes
+lie. Places where a document has a piece of an item are candidates, which are verified by their exact
+edit distance in words. No copy within the limit is missed.
 
 Words are compared in lower case. Items of fewer than ``LEAST_WORDS`` words can't be told from
 common phrases and are not searched for. Null and empty texts contain nothing. Repeated documents
@@ -25,77 +23,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
-from relayline.llm.text import find_words, hash_spans, mix, text_slices
+from relayline.llm.text import find_words, hash_runs, hash_spans, text_slices
 from relayline.sources.tables import read_table
 
 #: Edits that a copy may have, as a share of the item's words.
 MOST_EDITS = 0.2
 LEAST_WORDS = 8
-#: Samplings of the walk, and the steps in each. An altered copy with one edit in ten words shares
-#: at least one key with its item in more than 99 of 100 cases.
-REPETITIONS = 16
-SAMPLED_STEPS = 5
-LONGEST_WALK = 64
+#: Words of a piece that are looked up; longer pieces are found by their first ones.
+LONGEST_RUN = 8
 #: What is sent to the executors at once.
 BLOCK_ITEMS = 20_000
 BLOCK_BYTES = 32 << 20
 
 
 class Items(NamedTuple):
-    """A block of benchmark items: identifiers, words, the words of each, and sorted keys with their
-    items by walk length. ``used_by`` has a bit for each walk length that items with a word take."""
+    """A block of benchmark items: identifiers, words, the words of each, and by their number of words
+    the sorted hashes of their pieces, each with its item and its place in the item."""
 
     ids: list
     words: np.ndarray
     bounds: np.ndarray
-    vocabulary: np.ndarray
-    used_by: np.ndarray
-    keys: dict[int, tuple[np.ndarray, np.ndarray]]
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
 
-def walk_keys(words: np.ndarray, steps: int) -> Iterator[np.ndarray]:
-    """For each repetition, a key of the walk of ``steps`` steps that starts at each word.
-
-    The walks from all words are taken at once, from their last step back to the first: what a walk
-    still writes after a step depends only on where it stands then.
-    """
-    rng = np.random.default_rng(steps)
-    for _ in range(REPETITIONS):
-        coins = mix(words + rng.integers(1 << 63, dtype=np.uint64))
-        sampled = set(rng.choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist())
-        after = np.zeros(len(words) + 1, np.uint64)
-        for step in range(max(sampled), -1, -1):
-            moves = (coins & np.uint64(1 << step)) != 0
-            after[:-1] = np.where(moves, after[1:], after[:-1])
-            if step in sampled:
-                after[:-1] = mix(after[:-1] + words)
-        yield after[:-1]
-
-
-def prepare_items(ids: list, texts: list[str]) -> Items:
+def prepare_items(ids: list, texts: list[str], most_edits: float) -> Items:
     raw = [text.encode() for text in pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()]
     bounds = np.cumsum([0, *map(len, raw)])
     data = np.frombuffer(b"".join(raw), np.uint8)
     found = find_words(data, bounds)
     words = hash_spans(data, found.starts, found.ends)
     sizes = np.diff(found.bounds)
-    walks = np.minimum(LONGEST_WALK, 1 << np.log2(np.maximum(sizes, 1)).astype(int))
-    keys = {}
-    for steps in np.unique(walks[sizes >= LEAST_WORDS]).tolist():
-        own = np.flatnonzero((walks == steps) & (sizes >= LEAST_WORDS))
-        # Keys of different repetitions are kept apart by their number.
-        rows = [mix(k[found.bounds[own]] + np.uint64(turn)) for turn, k in enumerate(walk_keys(words, steps))]
-        flat, item = np.concatenate(rows), np.tile(own, len(rows))
-        order = np.argsort(flat, kind="stable")
-        keys[steps] = (flat[order], item[order])
-    vocabulary, place = np.unique(words, return_inverse=True)
-    used_by = np.zeros(len(vocabulary), np.int64)
-    np.bitwise_or.at(used_by, place, np.repeat(np.where(sizes >= LEAST_WORDS, walks, 0), sizes))
-    return Items(ids, words, found.bounds, vocabulary, used_by, keys)
+    counts = np.where(sizes >= LEAST_WORDS, (most_edits * sizes).astype(int) + 1, 0)
+    item = np.repeat(np.arange(len(sizes)), counts)
+    turn = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first, after = (k * sizes[item] // counts[item] for k in (turn, turn + 1))
+    lengths = np.minimum(after - first, LONGEST_RUN)
+    pieces = {}
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        hashes = hash_runs(words, length)[found.bounds[item[own]] + first[own]]
+        order = np.argsort(hashes, kind="stable")
+        pieces[length] = (hashes[order], item[own][order], first[own][order])
+    return Items(ids, words, found.bounds, pieces)
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -114,44 +87,18 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(costs[end]), int(starts[end]), end
 
 
-def _possible_starts(known: np.ndarray, sizes: np.ndarray, most_edits: float) -> np.ndarray:
-    """Places where a copy of an item of one of these sizes may start.
-
-    What an item's edits leave of a copy has no more unknown words than there are edits.
-    """
-    sums = np.concatenate([[0], np.cumsum(~known, dtype=np.int32)])
-    possible = np.zeros(len(known), bool)
-    for size in sizes.tolist():
-        edits = int(most_edits * size)
-        kept = size - edits
-        if kept <= len(known):
-            possible[: len(known) - kept + 1] |= sums[kept:] - sums[:-kept] <= edits
-    return np.flatnonzero(possible)
-
-
-def _candidates(words: np.ndarray, items: Items, most_edits: float) -> np.ndarray:
-    """Rows of (item, place) that share a key."""
-    found = [np.empty((0, 2), np.int64)]
-    if len(words) and len(items.vocabulary):
-        place = np.minimum(np.searchsorted(items.vocabulary, words), len(items.vocabulary) - 1)
-        used_by = np.where(items.vocabulary[place] == words, items.used_by[place], 0)
-        sizes = np.unique(items.sizes[items.sizes >= LEAST_WORDS])
-        for steps, (keys, owners) in items.keys.items():
-            own_sizes = sizes[(sizes >= steps) & ((sizes < 2 * steps) | (steps == LONGEST_WALK))]
-            starts = _possible_starts((used_by & steps) != 0, own_sizes, most_edits)
-            # Only the words that walks from these places can reach are walked over.
-            edges = np.zeros(len(words) + steps + 1, np.int32)
-            edges[starts] += 1
-            edges[starts + steps] -= 1
-            reached = np.flatnonzero(np.cumsum(edges[: len(words)]) > 0)
-            at = np.searchsorted(reached, starts)
-            for turn, own in enumerate(walk_keys(words[reached], steps)):
-                own = mix(own[at] + np.uint64(turn))
-                first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                hits = np.flatnonzero(last > first)
-                counts = (last - first)[hits]
-                item = owners[np.repeat(first[hits] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
-                found.append(np.stack([item, starts[np.repeat(hits, counts)]], axis=1))
+def _candidates(words: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarray:
+    """Rows of (item, document, place) where a document has a piece of an item. The place is where the
+    item would start if nothing before the piece was added or left out."""
+    found = [np.empty((0, 3), np.int64)]
+    for length, (hashes, owners, offsets) in items.pieces.items():
+        runs = hash_runs(words, length)
+        first, last = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        hits = np.flatnonzero(last > first)
+        counts = (last - first)[hits]
+        piece = np.repeat(first[hits] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        at = np.repeat(hits, counts)
+        found.append(np.stack([owners[piece], np.searchsorted(bounds, at, "right") - 1, at - offsets[piece]], axis=1))
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -161,18 +108,21 @@ def _search(items: Items, most_edits: float, batches: Iterator[pa.RecordBatch])
         spans = find_words(part.data, part.bounds)
         words = hash_spans(part.data, spans.starts, spans.ends)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        solved = (-1, -1, -1)  # item, document, and the place up to which its passage was searched
-        for item, place in _candidates(words, items, most_edits).tolist():
-            doc = int(np.searchsorted(spans.bounds, place, "right")) - 1
-            if solved[:2] == (item, doc) and place < solved[2]:
+        solved = (-1, -1, -1)  # item, document, and the last place whose copies were all compared
+        for item, doc, place in _candidates(words, spans.bounds, items).tolist():
+            fewest = best.get((doc, item), (1 << 30,))[0]
+            if not fewest or solved[:2] == (item, doc) and place <= solved[2]:
                 continue
             own = items.words[items.bounds[item] : items.bounds[item + 1]]
-            slack = int(most_edits * len(own)) + 1
-            low = max(int(spans.bounds[doc]), place - slack)
-            high = min(int(spans.bounds[doc + 1]), place + len(own) + 2 * slack)
+            most = int(most_edits * len(own))
+            low = max(int(spans.bounds[doc]), place - most)
+            high = min(int(spans.bounds[doc + 1]), place + len(own) + 2 * most)
+            solved = (item, doc, place + most)
+            # Each of the item's words that a copy lacks is an edit.
+            if np.isin(words[low:high], own).sum() < len(own) - most:
+                continue
             edits, start, end = edit_distance(own, words[low:high])
-            solved = (item, doc, place + slack)
-            if edits <= most_edits * len(own) and edits < best.get((doc, item), (1 << 30,))[0]:
+            if edits <= most and edits < fewest:
                 best[doc, item] = (edits, low + start - int(spans.bounds[doc]), low + end - int(spans.bounds[doc]))
         rows = sorted(best.items())
         yield pa.RecordBatch.from_arrays(
@@ -186,7 +136,7 @@ def _search(items: Items, most_edits: float, batches: Iterator[pa.RecordBatch])
         )
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, most_edits: float) -> Iterator[Items]:
     """The benchmark in blocks of bounded size, read one partition at a time."""
     ids, texts, size = [], [], 0
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
@@ -195,19 +145,20 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         texts.append(row["text"])
         size += len(row["text"])
         if len(ids) >= BLOCK_ITEMS or size >= BLOCK_BYTES:
-            yield prepare_items(ids, texts)
+            yield prepare_items(ids, texts, most_edits)
             ids, texts, size = [], [], 0
-    yield prepare_items(ids, texts)
+    yield prepare_items(ids, texts, most_edits)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> DataFrame:
     """The best copy of each benchmark item in each document that holds one: doc_id, item_id, the
-    item's n_words, the copy's edits, and where it lies in the document's words."""
+    item's n_words, the copy's edits, and where it lies in the document's words. ``most_edits`` is the
+    share of an item's words, below 1, that a copy may have as edits."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = []
-    for block in _blocks(benchmark):
+    for block in _blocks(benchmark, most_edits):
         shared = spark.sparkContext.broadcast(tuple(block))
         found.append(
             docs.mapInArrow(

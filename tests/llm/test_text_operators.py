@@ -117,6 +117,24 @@ def test_altered_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(20)}
 
 
+def test_copies_with_the_most_edits_are_found_wherever_the_edits_lie(spark):
+    rng = random.Random(4)
+    items, rows = [], []
+    for size in (8, 15, 34, 59, 300, 700):
+        words = _prose(rng, size).split()
+        items.append((size, " ".join(words)))
+        edits = size // 5
+        for places in (range(edits), range(size - edits, size), range(2, size, 5), rng.sample(range(size), edits)):
+            changed = set(list(places)[:edits])
+            for change in ("other", "", "{} more"):
+                copy = " ".join(change.format(w) if k in changed else w for k, w in enumerate(words))
+                rows.append((len(rows), f"{_prose(rng, 90)} {copy} {_prose(rng, 90)}", size))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, size) for doc_id, _, size in rows}
+    assert all(r.edits <= r.n_words // 5 for r in found)
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # The addresses and numbers are made up for this test.
     rows = [(1, "write a.b@c.org or call (415) 555-1234"), (2, None), (3, ""), (4, "version 3.0 of 2024-05-06"), (5, "ip 10.0.0.1 é +1 (017) 555-7713.")]

@@ -1,13 +1,14 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped to lines, one for each block of the page. The text lengths of neighbouring
-lines are summed over a sliding window. The main text begins where those sums surge and ends
-where they dive, and everything between is kept. Text that the markup itself marks as something
-else (navigation, forms, adverts, comments and the like) has no length and is never kept, nor has
-text outside the article where a page marks one. Elsewhere link text has no length, but is kept
-between lines that have some.
-
-Null and empty pages, and pages without such a surge, have an empty main text.
+Markup is stripped to lines, one for each block of the page that has text. The text lengths of
+neighbouring lines are summed over a sliding window. The main text begins where those sums surge and
+ends where they dive to nothing, and everything between is kept, short lines too. Where no sum
+surges, the page is short as a whole, and its fullest stretch of text is kept. Text that the markup
+itself marks as something else (navigation, forms, adverts, comments and the like) has no length and
+is never kept, nor has text outside the article where a page marks one. Elsewhere link text has no
+length, but is kept between lines that have some.
+
+Null and empty pages, and short texts without any block, have an empty main text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from relayline.deploy import ship_package
 from relayline.sources.tables import read_table
 
 WINDOW_LINES = 3
-#: Characters that a window needs on pages that don't mark their article.
+#: Characters that a window needs for a surge, on pages that don't mark their article.
 SURGE_CHARS = 80
 
 #: Elements whose text is never part of an article.
@@ -129,24 +130,33 @@ def page_lines(page: str) -> list[Line]:
     return [*lines, line]
 
 
+def _stretches(lengths: list[int], window: int, surge: int) -> list[tuple[int, int]]:
+    """The ranges of lines from each surge of the sums to the dive after it."""
+    runs: list[list[int]] = []  # lines with a length, apart where a whole window has none
+    for k, length in enumerate(lengths):
+        if length and runs and k - runs[-1][-1] <= window:
+            runs[-1].append(k)
+        elif length:
+            runs.append([k])
+    starts = [next((k for k in run if sum(lengths[k : k + window]) >= surge), None) for run in runs]
+    if runs and not any(start is not None for start in starts):
+        fullest = max(runs, key=lambda run: sum(lengths[k] for k in run))
+        return [(fullest[0], fullest[-1] + 1)]
+    return [(start, run[-1] + 1) for start, run in zip(starts, runs) if start is not None]
+
+
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The text between the surge and dive points of a page, with single spaces."""
-    lines = [line for line in page_lines(page) if line.length or line.parts]
-    marked = max((line.article for line in lines if line.length), default=0)
-    # Inside a marked article, links are part of its text.
-    lengths = [(len("".join(x.parts).strip()) if marked else x.length) if x.article >= marked else 0 for x in lines]
-    least = 1 if marked else surge
-    kept = [False] * len(lines)
-    total = sum(lengths[: window - 1])
-    for first in range(len(lines)):
-        total += lengths[first + window - 1] if first + window <= len(lines) else 0
-        if total >= least:
-            filled = [k for k in range(first, min(first + window, len(lines))) if lengths[k]]
-            for k in range(filled[0], filled[-1] + 1):
-                kept[k] = lines[k].article >= marked
-        total -= lengths[first]
-    texts = (html.unescape("".join(line.parts)) for line, keep in zip(lines, kept) if keep)
-    return " ".join(" ".join(texts).split())
+    found = page_lines(page)
+    texts = [" ".join(html.unescape("".join(line.parts)).split()) for line in found]
+    lines = [(line, text) for line, text in zip(found, texts) if text]
+    marked = max((line.article for line, _ in lines if line.length), default=0)
+    if marked:
+        return " ".join(text for line, text in lines if line.article >= marked)
+    if len(found) == 1 and found[0].length < surge:
+        return ""
+    stretches = _stretches([line.length for line, _ in lines], window, surge)
+    return " ".join(text for first, end in stretches for _, text in lines[first:end])
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

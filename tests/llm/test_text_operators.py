@@ -158,6 +158,11 @@ def test_strict_spans_match_plain_patterns():
         ("<nav><a href=x>Home</a></nav><article><h1>T&amp;C</h1><p>Some <b>bo</b>ld\n text<p>End.</article><footer>f</footer>", "T&C Some bold text End."),
         ("<main><p>Kept</p><div class='user-comments'><p>Gone</p></div><form>Gone</form><p>too</p></main><aside>Gone</aside>", "Kept too"),
         (f"<ul><li><a href=x>Menu</a></ul><p>{'Long text. ' * 20}</p><p>Short.</p><div id=sidebar>Gone</div>", "Long text. " * 20 + "Short."),
+        (
+            f"<div>\n <p>{'Long text. ' * 20}</p>\n <ul>\n" + "  <li>Yes.</li>\n  <li>&nbsp;</li>\n" * 9 + f" </ul>\n <p>{'More text. ' * 20}</p>\n</div>",
+            "Long text. " * 20 + "Yes. " * 9 + ("More text. " * 20).strip(),
+        ),
+        ("<p>Boats</p>" + "<p><a href=x>Menu</a></p>" * 4 + "<h1>Sold</h1>\n<p>The boat is gone.</p>", "Sold The boat is gone."),
         ("", ""),
         ("<article>", ""),
         ("no markup", ""),

@@ -4,9 +4,11 @@ Markup is stripped to lines, one for each block of the page that has text. The t
 neighbouring lines are summed over a sliding window. The main text begins where those sums surge and
 ends where they dive to nothing, and everything between is kept, short lines too. Where no sum
 surges, the page is short as a whole, and its fullest stretch of text is kept. Text that the markup
-itself marks as something else (navigation, forms, adverts, comments and the like) has no length and
-is never kept, nor has text outside the article where a page marks one. Elsewhere link text has no
-length, but is kept between lines that have some.
+itself marks as something else (navigation, forms, adverts, comments and the like) is never kept.
+Link text has no length, but is kept between lines that have some.
+
+Where a page marks its article, nothing needs to be guessed from lengths: the main text is all text in
+that element, except what is marked as something else.
 
 Null and empty pages, and short texts without any block, have an empty main text.
 """

@@ -39,8 +39,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_passages(docs, read_table(spark, tables, "benchmark")))
+    """Drop the documents that hold a benchmark item. Very short items don't count, as any document may
+    have their few words by chance."""
+    return _without(docs, find_passages(docs, read_table(spark, tables, "benchmark")).where("not is_short"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -5,8 +5,8 @@ one piece at most, so every copy within that limit still holds a whole piece, wh
 lie. Places where a document has a piece of an item are candidates, which are verified by their exact
 edit distance in words. No copy within the limit is missed.
 
-Words are compared in lower case. Items of fewer than ``LEAST_WORDS`` words can't be told from
-common phrases and are not searched for. Null and empty texts contain nothing. Repeated documents
+Words are compared in lower case. Items of fewer than ``LEAST_WORDS`` words are found as exact copies
+only, and their rows are marked, as such copies can't be told from common phrases. Null and empty texts contain nothing. Repeated documents
 each get their own rows; repeated items are searched for once each.
 """
 
@@ -28,6 +28,7 @@ from relayline.sources.tables import read_table
 
 #: Edits that a copy may have, as a share of the item's words.
 MOST_EDITS = 0.2
+#: Words that an item needs for its altered copies to count.
 LEAST_WORDS = 8
 #: Words of a piece that are looked up; longer pieces are found by their first ones.
 LONGEST_RUN = 8
@@ -37,12 +38,14 @@ BLOCK_BYTES = 32 << 20
 
 
 class Items(NamedTuple):
-    """A block of benchmark items: identifiers, words, the words of each, and by their number of words
-    the sorted hashes of their pieces, each with its item and its place in the item."""
+    """A block of benchmark items: identifiers, words, the words of each, the edits that its copies may
+    have, and by their number of words the sorted hashes of all pieces, each with its item and its place
+    in the item."""
 
     ids: list
     words: np.ndarray
     bounds: np.ndarray
+    most_edits: np.ndarray
     pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @property
@@ -57,7 +60,8 @@ def prepare_items(ids: list, texts: list[str], most_edits: float) -> Items:
     found = find_words(data, bounds)
     words = hash_spans(data, found.starts, found.ends)
     sizes = np.diff(found.bounds)
-    counts = np.where(sizes >= LEAST_WORDS, (most_edits * sizes).astype(int) + 1, 0)
+    edits = np.where(sizes >= LEAST_WORDS, most_edits * sizes, 0).astype(int)
+    counts = np.where(sizes > 0, edits + 1, 0)
     item = np.repeat(np.arange(len(sizes)), counts)
     turn = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
     first, after = (k * sizes[item] // counts[item] for k in (turn, turn + 1))
@@ -68,7 +72,7 @@ def prepare_items(ids: list, texts: list[str], most_edits: float) -> Items:
         hashes = hash_runs(words, length)[found.bounds[item[own]] + first[own]]
         order = np.argsort(hashes, kind="stable")
         pieces[length] = (hashes[order], item[own][order], first[own][order])
-    return Items(ids, words, found.bounds, pieces)
+    return Items(ids, words, found.bounds, edits, pieces)
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -102,7 +106,7 @@ def _candidates(words: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarr
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _search(items: Items, most_edits: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(items: Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lowered = (pa.RecordBatch.from_arrays([b.column("doc_id"), pc.utf8_lower(b.column("text"))], names=["doc_id", "text"]) for b in batches)
     for part in text_slices(lowered):
         spans = find_words(part.data, part.bounds)
@@ -114,7 +118,7 @@ def _search(items: Items, most_edits: float, batches: Iterator[pa.RecordBatch])
             if not fewest or solved[:2] == (item, doc) and place <= solved[2]:
                 continue
             own = items.words[items.bounds[item] : items.bounds[item + 1]]
-            most = int(most_edits * len(own))
+            most = int(items.most_edits[item])
             low = max(int(spans.bounds[doc]), place - most)
             high = min(int(spans.bounds[doc + 1]), place + len(own) + 2 * most)
             solved = (item, doc, place + most)
@@ -131,8 +135,9 @@ def _search(items: Items, most_edits: float, batches: Iterator[pa.RecordBatch])
                 pa.array([items.ids[item] for (_, item), _ in rows], pa.int64()),
                 pa.array([int(items.sizes[item]) for (_, item), _ in rows], pa.int64()),
                 *(pa.array([found[k] for _, found in rows], pa.int64()) for k in range(3)),
+                pa.array([bool(items.sizes[item] < LEAST_WORDS) for (_, item), _ in rows], pa.bool_()),
             ],
-            names=["doc_id", "item_id", "n_words", "edits", "first_word", "end_word"],
+            names=["doc_id", "item_id", "n_words", "edits", "first_word", "end_word", "is_short"],
         )
 
 
@@ -152,8 +157,9 @@ def _blocks(benchmark: DataFrame, most_edits: float) -> Iterator[Items]:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> DataFrame:
     """The best copy of each benchmark item in each document that holds one: doc_id, item_id, the
-    item's n_words, the copy's edits, and where it lies in the document's words. ``most_edits`` is the
-    share of an item's words, below 1, that a copy may have as edits."""
+    item's n_words, the copy's edits, where it lies in the document's words, and whether the item is so
+    short that only exact copies count. ``most_edits`` is the share of a longer item's words, below 1,
+    that a copy may have as edits."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -162,8 +168,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOS
         shared = spark.sparkContext.broadcast(tuple(block))
         found.append(
             docs.mapInArrow(
-                lambda batches, shared=shared: _search(Items(*shared.value), most_edits, batches),
-                "doc_id long, item_id long, n_words long, edits long, first_word long, end_word long",
+                lambda batches, shared=shared: _search(Items(*shared.value), batches),
+                "doc_id long, item_id long, n_words long, edits long, first_word long, end_word long, is_short boolean",
             )
         )
     return reduce(DataFrame.unionByName, found)

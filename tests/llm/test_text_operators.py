@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from relayline.llm import decontamination, main_text, near_duplicates, personal_data, quality, secret_scan
 from relayline.llm.components import connected_components
 from relayline.llm.repeated_passages import remove_repeats
@@ -135,6 +136,17 @@ def test_copies_with_the_most_edits_are_found_wherever_the_edits_lie(spark):
     assert all(r.edits <= r.n_words // 5 for r in found)
 
 
+def test_short_benchmark_items_are_found_as_exact_copies_and_marked(spark, tmp_path):
+    items = [(1, "Who wrote the old play?"), (2, "seven"), (3, "one two three four five six seven eight")]
+    texts = ["so who wrote\nthe old play? they", "so who wrote the new play? they", "one two three 4 five six seven eight", "who wrote", "seven"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits, r.is_short) for r in found} == {(0, 1, 0, True), (2, 2, 0, True), (2, 3, 1, False), (4, 2, 0, True)}
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()} == {0, 1, 3, 4}
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # The addresses and numbers are made up for this test.
     rows = [(1, "write a.b@c.org or call (415) 555-1234"), (2, None), (3, ""), (4, "version 3.0 of 2024-05-06"), (5, "ip 10.0.0.1 é +1 (017) 555-7713.")]

@@ -16,6 +16,7 @@ are documents of their own.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ from relayline.llm.storage import stored
 from relayline.sources.tables import read_table
 
 #: Bytes of text that are aligned at once. A longer text makes a block of its own.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _TEXT = "key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -46,6 +47,10 @@ BLOCK_SCHEMA = (
     " links array<long>, link_ends array<int>, pairs array<struct<pair long, links long>>"
 )
 
+#: What byte-level vocabularies are merged within: words, numbers and signs with the space before them.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_WORDS_AT_ONCE = 8192
 _SPACE_SIGN = "▁"
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
@@ -58,8 +63,42 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the runs of values that end at ``ends``."""
+    totals = np.concatenate([[0], np.cumsum(values)])[ends]
+    return np.diff(totals, prepend=0)
+
+
+class _Side:
+    """The tokens of one tokenizer: their bytes, and their ids as they are shown in a group, where
+    ``closing`` follows the last one."""
+
+    def __init__(self, tokens: list[bytes], closing: str) -> None:
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._data = np.frombuffer(b"".join(tokens), np.uint8)
+        self._names = [f"{i}{mark}" for i in range(len(tokens)) for mark in (",", closing)]
+
+    def spells(self, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each word have its exact bytes."""
+        lengths = self.sizes[ids]
+        ends = np.cumsum(lengths)
+        right = _sums(lengths, np.cumsum(counts)) == sizes
+        if not right.all():
+            # Words of another length are left out, so the bytes of the others stay in step.
+            kept = np.repeat(right, counts)
+            right[right] = self.spells(ids[kept], counts[right], data[np.repeat(right, sizes)], sizes[right])
+            return right
+        at = np.arange(len(data)) + np.repeat(self._starts[ids] - (ends - lengths), lengths)
+        return _sums(self._data[at] != data, np.cumsum(sizes)) == 0
+
+    def names(self, ids: np.ndarray, last: np.ndarray) -> Iterator[str]:
+        return map(self._names.__getitem__, (2 * ids + last).tolist())
+
+
 class Alignment(NamedTuple):
-    """Aligned words. Everything that belongs to a word ends where its entry in an ``_ends`` array says."""
+    """Aligned words: whether the tokens have a word's bytes, the numbers of tokens and groups, the groups as
+    text with a semicolon after each, and all links, which end for a word where ``link_ends`` says."""
 
     whole: np.ndarray
     n_a: np.ndarray
@@ -75,47 +114,59 @@ class Tokenizers:
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._a = Tokenizer.from_str(byte_level)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=pieces)
         letters = _byte_of_letter()
-        self._bytes_a = {i: bytes(letters[c] for c in token) for token, i in self._a.get_vocab(False).items()}
-        self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
+        known = json.loads(byte_level)["model"]["vocab"]
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in known.items() if letters.keys() >= set(token)}
+        # The ids of byte-level vocabularies follow the order of merges, so they serve as ranks.
+        self._a = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._b = SentencePieceProcessor(model_proto=pieces)
+        vocabulary = {i: token for token, i in ranks.items()}
+        self._side_a = _Side([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)], "|")
+        self._side_b = _Side([self._piece_bytes(i) for i in range(self._b.get_piece_size())], ";")
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(_SPACE_SIGN, " ").encode()
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers and their numbers in each word."""
+        found = ([], [], [], [])
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[start : start + _WORDS_AT_ONCE]
+            ids_a = [self._a.encode_ordinary(" " + word) for word in part]
+            for k, ids in ((0, ids_a), (2, self._b.encode(part, num_threads=1))):
+                counts = np.fromiter(map(len, ids), np.int64, len(ids))
+                found[k].append(np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())))
+                found[k + 1].append(counts)
+        return tuple(np.concatenate(x or [np.empty(0, np.int64)]) for x in found)
+
     def align(self, words: list[str]) -> Alignment:
         """Words that stand after a space each."""
-        ids_a = [x.ids for x in self._a.encode_batch([" " + w for w in words], add_special_tokens=False)]
-        ids_b = self._b.encode(words, num_threads=1)
-        whole = np.ones(len(words), bool)
-        for k, word in enumerate(words):
-            text = b" " + word.encode()
-            if b"".join(self._bytes_a[i] for i in ids_a[k]) != text or b"".join(self._bytes_b[i] for i in ids_b[k]) != text:
-                whole[k], ids_a[k], ids_b[k] = False, [], []
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
-        flat_a, flat_b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
-        ends_a = np.cumsum(np.fromiter((len(self._bytes_a[i]) for i in flat_a), np.int64, len(flat_a)))
-        ends_b = np.cumsum(np.fromiter((len(self._bytes_b[i]) for i in flat_b), np.int64, len(flat_b)))
+        texts = [b" " + w.encode() for w in words]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        ids_a, n_a, ids_b, n_b = self._encode(words)
+        whole = self._side_a.spells(ids_a, n_a, data, sizes) & self._side_b.spells(ids_b, n_b, data, sizes)
+        ids_a, ids_b = ids_a[np.repeat(whole, n_a)], ids_b[np.repeat(whole, n_b)]
+        n_a, n_b = n_a * whole, n_b * whole
+        ends_a, ends_b = np.cumsum(self._side_a.sizes[ids_a]), np.cumsum(self._side_b.sizes[ids_b])
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        met = np.append(ends[1:] == ends[:-1], False)
         # Between two ends of any tokens lies one link: one token of each tokenizer covers those bytes.
-        either, both = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
-        of_a, of_b = np.searchsorted(ends_a, either), np.searchsorted(ends_b, either)
-        links = np.array(flat_a, np.int64)[of_a] << 32 | np.array(flat_b, np.int64)[of_b]
-        last = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
-        link_ends, group_ends = np.searchsorted(either, last, "right"), np.searchsorted(both, last, "right")
-        names_a, names_b = list(map(str, flat_a)), list(map(str, flat_b))
-        cuts_a, cuts_b = np.searchsorted(ends_a, both, "right").tolist(), np.searchsorted(ends_b, both, "right").tolist()
-        groups = [
-            ",".join(names_a[a:c]) + "|" + ",".join(names_b[b:d])
-            for a, c, b, d in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)
-        ]
-        bounds = [0, *group_ends.tolist()]
-        shown = [";".join(groups[a:b]) for a, b in zip(bounds, bounds[1:])]
-        return Alignment(whole, n_a, n_b, np.diff(bounds), shown, links, link_ends)
+        either, both = ends[~met], ends[met]
+        links = ids_a[np.searchsorted(ends_a, either)] << 32 | ids_b[np.searchsorted(ends_b, either)]
+        last = np.cumsum(sizes * whole)
+        group_ends = np.searchsorted(both, last, "right")
+
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        names = [*self._side_a.names(ids_a, ends_a == both[group_a]), *self._side_b.names(ids_b, ends_b == both[group_b])]
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        names = list(map(names.__getitem__, order.tolist()))
+        bounds = [0, *np.cumsum(n_a + n_b).tolist()]
+        shown = ["".join(names[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return Alignment(whole, n_a, n_b, np.diff(group_ends, prepend=0), shown, links, np.searchsorted(either, last, "right"))
 
 
 @lru_cache(maxsize=1)
@@ -123,12 +174,6 @@ def _tokenizers(byte_level: str, pieces: bytes) -> Tokenizers:
     return Tokenizers(byte_level, pieces)
 
 
-def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sums of the runs of values that end at ``ends``."""
-    totals = np.concatenate([[0], np.cumsum(values)])[ends]
-    return np.diff(totals, prepend=0)
-
-
 def _decoded(raw: bytes) -> str | None:
     try:
         return raw.decode()
@@ -138,15 +183,16 @@ def _decoded(raw: bytes) -> str | None:
 
 def _aligned_block(number: int, texts: list[tuple[bytes, int, bytes]], tokenizers: Tokenizers) -> dict:
     """The row that describes a block of texts, each given with its key and number of copies."""
-    known: dict[str, int] = {}
-    words, ends, decoded = [], [], []
+    parts, counts, decoded = [], [], []
     for _, _, raw in texts:
         text = _decoded(raw)
+        found = _WORD_START.split(text or "")
         decoded.append(text is not None)
-        words.extend(known.setdefault(w, len(known)) for w in _WORD_START.split(text or ""))
-        ends.append(len(words))
+        parts.extend(found)
+        counts.append(len(found))
+    known = {word: k for k, word in enumerate(dict.fromkeys(parts))}
+    words, ends = np.fromiter(map(known.__getitem__, parts), np.int32, len(parts)), np.cumsum(counts)
     found = tokenizers.align(list(known))
-    words, ends = np.array(words, np.int32), np.array(ends, np.int32)
     whole = (_sums(~found.whole[words], ends) == 0) & decoded
     sizes = np.diff(ends, prepend=0)
     kept = np.repeat(whole, sizes)
@@ -155,7 +201,7 @@ def _aligned_block(number: int, texts: list[tuple[bytes, int, bytes]], tokenizer
     starts = (ends - sizes).tolist()
     listed = words.tolist()
     hashes = [
-        hashlib.sha256(";".join([found.shown[w] for w in listed[a:b]]).encode()).hexdigest() if ok else ""
+        hashlib.sha256("".join([found.shown[w] for w in listed[a:b]])[:-1].encode()).hexdigest() if ok else ""
         for a, b, ok in zip(starts, ends.tolist(), whole)
     ]
     copies = np.repeat(np.array([x[1] for x in texts], np.int64), sizes)
@@ -187,7 +233,6 @@ def aligned_texts(texts: DataFrame, byte_level_file: str, piece_file: str, block
     schema = to_arrow_schema(DataType.fromDDL(BLOCK_SCHEMA))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizers = _tokenizers(*definitions.value)
         number = TaskContext.get().partitionId() << 32
         block, size = [], 0

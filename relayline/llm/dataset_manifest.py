@@ -37,12 +37,12 @@ PATH = "array<struct<left:string,right:string>>"
 _DIGITS = 64
 
 
-def row_hash(*columns: Column) -> Column:
+def row_hash(*columns: Column | str) -> Column:
     """SHA-256 of the values in turn, each with its length in bytes before it, so that no two rows
     have the same form. Null is a dash."""
 
-    def field(value: Column) -> Column:
-        text = value.cast("string")
+    def field(value: Column | str) -> Column:
+        text = (F.col(value) if isinstance(value, str) else value).cast("string")
         return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
     return F.sha2(F.concat(*map(field, columns)), 256)

@@ -50,6 +50,13 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
     return sum(fs.getContentSummary(hpath).getLength() for _, fs, hpath in found)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name, under which it then appears whole."""
+    jvm, fs, hpath = _fs_and_path(spark, source)
+    if not fs.rename(hpath, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{source} couldn't be renamed to {target}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file that appears whole; False if the path is already taken.
 

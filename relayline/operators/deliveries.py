@@ -8,6 +8,8 @@ key or payload is combined in every map task before it is shuffled.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,3 +307,15 @@ def distinct_messages_per_hour(landed: DataFrame, lg_config_k: int = 14) -> Data
             "rows",
         )
     )
+
+
+def past_retention(landed: DataFrame, subscriptions: DataFrame, topics: DataFrame, as_of: datetime) -> DataFrame:
+    """Landed rows with ``_purge`` = older than their source topic's retention as of ``as_of``."""
+    retention = subscriptions.select("subscription", "topic").join(
+        topics.select("topic", "retention_hours"), "topic"
+    ).select("subscription", "retention_hours")
+    cutoff_us = F.lit(int(as_of.timestamp() * 1_000_000)) - F.col("retention_hours").cast("bigint") * 3_600_000_000
+    purge = F.col("retention_hours").isNotNull() & (F.unix_micros("publish_time") < cutoff_us)
+    return landed.join(retention, "subscription", "left").withColumn(
+        "_purge", F.coalesce(purge, F.lit(False))
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relayline import fsutil
 from relayline.functions.timeutil import utc_date
 from relayline.functions.topics import subscription_id
 from relayline.operators import deliveries as D
@@ -17,6 +16,7 @@ from relayline.operators.routing import relay_routes, with_reason
 from relayline.operators.stores import merge_message_batch, read_message_store
 from relayline.schemas import LANDING_COLUMNS, LANDING_SCHEMA
 from relayline.sinks.versioned import VersionedTable
+from relayline.sources.landing_table import LandingTable
 from relayline.sources.tables import read_table
 from relayline.workspace import new_work_dir
 
@@ -78,58 +78,23 @@ def partitioned_landing(spark: SparkSession, tables: str, folder: str | None = N
 RETENTION_AS_OF = datetime(2026, 3, 9, tzinfo=timezone.utc)
 
 
-def retention_verdicts(landed: DataFrame, subscriptions: DataFrame, topics: DataFrame, as_of: datetime) -> DataFrame:
-    """Landed rows with ``_purge`` = older than their source topic's retention as of ``as_of``."""
-    retention = subscriptions.select("subscription", "topic").join(
-        topics.select("topic", "retention_hours"), "topic"
-    ).select("subscription", "retention_hours")
-    cutoff_us = F.lit(int(as_of.timestamp() * 1_000_000)) - F.col("retention_hours").cast("bigint") * 3_600_000_000
-    purge = F.col("retention_hours").isNotNull() & (F.unix_micros("publish_time") < cutoff_us)
-    return landed.join(retention, "subscription", "left").withColumn(
-        "_purge", F.coalesce(purge, F.lit(False))
-    )
-
-
 def purge_expired(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Rewrite the landing table without rows past their topic's retention as of 2026-03-09 UTC.
+    """Land the table and purge, in place, the rows past their topic's retention as of 2026-03-09 UTC.
 
-    The kept rows become a new version of a versioned landing table (swapped
-    in atomically); purged-row counts per subscription are written beside it.
     Returns the kept rows' ack_id, subscription and publish_time.
     """
-    root = (root or new_work_dir(spark, "landing-retention")).rstrip("/")
-    table = VersionedTable(spark, f"{root}/landing")
-    table.commit(read_table(spark, tables, LANDING))
-    verdicts = retention_verdicts(
-        table.read(), read_table(spark, tables, "subscriptions"), read_table(spark, tables, "topics"), RETENTION_AS_OF
-    )
-    verdicts.where(F.col("_purge")).groupBy("subscription").count().write.mode("overwrite").parquet(f"{root}/purged_counts")
-    table.commit(verdicts.where(~F.col("_purge")).select(*LANDING_COLUMNS))
+    table = LandingTable(spark, root or new_work_dir(spark, "landing-retention"))
+    table.land(read_table(spark, tables, LANDING))
+    table.purge(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "topics"), RETENTION_AS_OF)
     return table.read().select("ack_id", "subscription", "publish_time")
 
 
-DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-
-def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> str:
-    """Rewrite the current version's files into about ``size / target_file_bytes`` files.
-
-    ``coalesce`` merges input splits without a shuffle; the new version is
-    swapped in atomically, so readers see the old files or the new, never
-    both. A streaming relay keeps watching the folder it was started on,
-    which compaction never writes to, so no compacted row is sent again.
-    """
-    paths = table.current_paths()
-    n = max(1, -(-fsutil.total_bytes(spark, paths) // int(target_file_bytes)))
-    return table.commit(table.read(paths=paths).coalesce(n), replaces=paths)
-
-
 def compacted_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Land the table as many small files, compact it, and read it back."""
-    table = VersionedTable(spark, root or new_work_dir(spark, "landing-compaction"))
+    """Land the table as many small files, compact it in place, and read it back."""
+    table = LandingTable(spark, root or new_work_dir(spark, "landing-compaction"))
     landed = read_table(spark, tables, LANDING)
-    table.commit(landed.repartition(max(8, landed.rdd.getNumPartitions() * 4)))
-    compact(spark, table, DEFAULT_TARGET_FILE_BYTES)
+    table.land(landed.repartition(max(8, landed.rdd.getNumPartitions() * 4)))
+    table.compact()
     return table.read().select(*LANDING_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from typing import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,22 +49,27 @@ def _receipt_batch(rb: pa.RecordBatch, keep: list[int], ids: list, times: list)
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
-def _send_sequential(batches, factory, timeout_s) -> Iterator[pa.RecordBatch]:
+def _notes(rb: pa.RecordBatch, along: list[str]) -> list[dict]:
+    """What is handed to the client beside each message of a batch."""
+    return rb.select(along).to_pylist() if along else [{}] * rb.num_rows
+
+
+def _send_sequential(batches, factory, timeout_s, along=()) -> Iterator[pa.RecordBatch]:
     client = factory()
     try:
         for rb in batches:
             topics = rb.column("topic").to_pylist()
             payloads = rb.column("data").to_pylist()
             ids, times = [], []
-            for topic, data in zip(topics, payloads):
-                ids.append(client.publish(topic, data).result(timeout=timeout_s))
+            for topic, data, notes in zip(topics, payloads, _notes(rb, along)):
+                ids.append(client.publish(topic, data, **notes).result(timeout=timeout_s))
                 times.append(_now_micros())
             yield _receipt_batch(rb, list(range(rb.num_rows)), ids, times)
     finally:
         client.close()
 
 
-def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.RecordBatch]:
+def _send_overlapped(batches, factory, timeout_s, max_in_flight, along=()) -> Iterator[pa.RecordBatch]:
     client = factory()
     in_flight: deque = deque()  # (batch number, row number, future, time it was confirmed), oldest first
     held: dict[int, pa.RecordBatch] = {}
@@ -85,10 +90,10 @@ def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.
         ids.append(message_id)
         times.append(confirmed_at[0] if confirmed_at else _now_micros())
 
-    def send(b: int, r: int, topic: str, data: bytes) -> None:
+    def send(b: int, r: int, topic: str, data: bytes, notes: dict) -> None:
         confirmed_at: list[int] = []
         try:
-            future = client.publish(topic, data)
+            future = client.publish(topic, data, **notes)
         except Exception as exc:  # as if the send had failed later
             errors.append(exc)
             return
@@ -108,12 +113,12 @@ def _send_overlapped(batches, factory, timeout_s, max_in_flight) -> Iterator[pa.
             unsettled[b] = rb.num_rows
             topics = rb.column("topic").to_pylist()
             payloads = rb.column("data").to_pylist()
-            for r, (topic, data) in enumerate(zip(topics, payloads)):
+            for r, (topic, data, notes) in enumerate(zip(topics, payloads, _notes(rb, along))):
                 while len(in_flight) >= max_in_flight:
                     settle_oldest()
                 if errors:
                     break
-                send(b, r, topic, data)
+                send(b, r, topic, data, notes)
             if errors:
                 break
             yield from finished()
@@ -133,14 +138,17 @@ def send_messages(
     mode: str = "sequential",
     max_in_flight: int = 100,
     confirm_timeout_s: float = DEFAULT_CONFIRM_TIMEOUT_S,
+    along: Sequence[str] = (),
 ) -> DataFrame:
     """Receipts of sending each row's ``data`` to its ``topic`` path.
 
     ``messages`` must have ``topic`` (full path) and ``data`` (non-null bytes);
     every other column is carried through to the receipt row. The result adds
     ``output_message_id`` and ``confirmed_at``. It is lazy: the sends happen
-    when it is written, once per action, so run exactly one action on it.
+    when it is written, once per action, so run exactly one action on it. The
+    columns named in ``along`` are handed to the client with each message.
     """
+    along = list(along)
     if mode not in ("sequential", "overlapped"):
         raise ValueError(f"unknown send mode {mode!r}")
     if max_in_flight < 1:
@@ -160,13 +168,13 @@ def send_messages(
     if mode == "sequential":
 
         def run(batches):
-            return _send_sequential(batches, factory, timeout)
+            return _send_sequential(batches, factory, timeout, along)
 
     else:
         window = int(max_in_flight)
 
         def run(batches):
-            return _send_overlapped(batches, factory, timeout, window)
+            return _send_overlapped(batches, factory, timeout, window, along)
 
     return messages.mapInArrow(run, out_schema)
 

@@ -3,32 +3,34 @@
 A publisher has ``publish(topic, data) -> Future[str]`` (the future resolves to
 the id the topic assigns) and ``close()``. Jobs never ship a client: they ship a
 picklable *factory* and build one client per task on the executor, so nothing
-held by the Spark driver is needed where messages are sent.
+held by the Spark driver is needed where messages are sent. A job may hand more
+of a message's row to ``publish`` as named arguments, such as its ordering key.
 
 :class:`FilePublisher` is a publisher that writes to a folder instead of a
-broker. Each client appends JSON lines to a file of its own and confirms a
-message once its line is flushed. It serves dry runs, audits of what a relay
-would send, and tests; :func:`read_published` reads the folder back as a table.
+broker. The folder may be in any store that tasks can write to. Each client
+writes files of JSON lines of its own and confirms a message once its line is stored. It
+serves dry runs, audits of what a relay would send, and tests;
+:func:`read_published` reads the folder back as a table.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
-from typing import Callable, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayline.workspace import local_path
+from relayline import fsutil
+from relayline.sinks.lines import LineWriter, check_folder
 
 
 class Publisher(Protocol):
-    def publish(self, topic: str, data: bytes) -> Future: ...
+    def publish(self, topic: str, data: bytes, **notes: str | None) -> Future: ...
 
     def close(self) -> None: ...
 
@@ -36,40 +38,64 @@ class Publisher(Protocol):
 PublisherFactory = Callable[[], Publisher]
 
 
+class _Confirmation(Future):
+    """A confirmation that stores what is waiting when it is asked for."""
+
+    def __init__(self, store: Callable[[], None]):
+        super().__init__()
+        self._store = store
+
+    def result(self, timeout: float | None = None) -> str:
+        if not self.done():
+            self._store()
+        return super().result(timeout)
+
+
 class FilePublisher:
-    """Publishes each message as one JSON line in this client's own file."""
+    """Publishes each message as one JSON line.
+
+    Where files can't be appended to, messages wait until one of them is to be confirmed and are
+    then stored together. Named arguments are kept in the line as ``notes``.
+    """
 
     def __init__(self, folder: str):
-        self._folder = local_path(folder)
-        self._file = None
+        self._lines = LineWriter(folder, "part")
+        self._waiting: list[tuple[dict, Future]] = []
         self._closed = False
 
-    def publish(self, topic: str, data: bytes) -> Future:
+    def publish(self, topic: str, data: bytes, **notes: str | None) -> Future:
         if self._closed:
             raise RuntimeError("publisher is closed")
         if data is None:
             raise ValueError("a null payload cannot be published")
-        if self._file is None:
-            os.makedirs(self._folder, exist_ok=True)
-            name = os.path.join(self._folder, f"part-{uuid.uuid4().hex}.jsonl")
-            self._file = open(name, "a", encoding="utf-8")
-        message_id = str(uuid.uuid4().int >> 1)
         record = {
             "topic": topic,
-            "message_id": message_id,
+            "message_id": str(uuid.uuid4().int >> 1),
             "data": base64.b64encode(bytes(data)).decode("ascii"),
         }
-        self._file.write(json.dumps(record) + "\n")
-        self._file.flush()
-        done: Future = Future()
-        done.set_result(message_id)
-        return done
+        if notes:
+            record["notes"] = notes
+        confirmation = _Confirmation(self._store)
+        self._waiting.append((record, confirmation))
+        if self._lines.grows:
+            self._store()
+        return confirmation
+
+    def _store(self) -> None:
+        waiting, self._waiting = self._waiting, []
+        try:
+            self._lines.append([record for record, _ in waiting])
+        except Exception as error:
+            for _, confirmation in waiting:
+                confirmation.set_exception(error)
+            return
+        for record, confirmation in waiting:
+            confirmation.set_result(record["message_id"])
 
     def close(self) -> None:
         self._closed = True
-        if self._file is not None:
-            self._file.close()
-            self._file = None
+        self._store()
+        self._lines.close()
 
 
 @dataclass(frozen=True)
@@ -78,15 +104,20 @@ class FilePublisherFactory:
 
     folder: str
 
+    def __post_init__(self):
+        check_folder(self.folder)
+
     def __call__(self) -> FilePublisher:
         return FilePublisher(self.folder)
 
 
-PUBLISHED_SCHEMA = "topic string, message_id string, data string"
+PUBLISHED_SCHEMA = "topic string, message_id string, data string, notes map<string,string>"
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages a :class:`FilePublisher` folder received: topic, message_id, data."""
-    os.makedirs(local_path(folder), exist_ok=True)
-    raw = spark.read.schema(PUBLISHED_SCHEMA).option("pathGlobFilter", "*.jsonl").json(folder)
-    return raw.select("topic", "message_id", F.unbase64("data").alias("data"))
+    """Messages a :class:`FilePublisher` folder received: topic, message_id, data, notes."""
+    if fsutil.exists(spark, folder):
+        raw = spark.read.schema(PUBLISHED_SCHEMA).option("pathGlobFilter", "*.jsonl").json(folder)
+    else:
+        raw = spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return raw.select("topic", "message_id", F.unbase64("data").alias("data"), "notes")

@@ -108,5 +108,9 @@ class VersionedTable:
     def append(self, df: DataFrame) -> str:
         """Add ``df`` as one more folder of the current version; returns its folder."""
         folder = self._write(df)
-        self._publish(lambda folders: folders + [folder])
+        self.add(folder)
         return f"{self.root}/{folder}"
+
+    def add(self, folder: str) -> None:
+        """Add a folder below the root that has been written already."""
+        self._publish(lambda folders: folders + [folder])

@@ -18,6 +18,7 @@ Sends are at-least-once: the batch that was running at a crash is sent again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Callable, Optional
 
@@ -68,6 +69,7 @@ def relay_batch(
     mode: str = "sequential",
     max_in_flight: int = 100,
     send_partitions: Optional[int] = None,
+    along: Sequence[str] = (),
     after_send: Optional[Callable[[int], None]] = None,
 ) -> None:
     """Relay one micro-batch and record its quarantined rows and receipts.
@@ -88,7 +90,7 @@ def relay_batch(
         messages = outbound(routed, "ack_id")
         if send_partitions:
             messages = messages.repartition(send_partitions)
-        sent = send_messages(messages, factory, mode=mode, max_in_flight=max_in_flight)
+        sent = send_messages(messages, factory, mode=mode, max_in_flight=max_in_flight, along=along)
         (
             receipts_of(sent, batch_id, "ack_id")
             .drop("batch_id")
@@ -112,6 +114,7 @@ def start_relay(
     mode: str = "sequential",
     max_in_flight: int = 100,
     send_partitions: Optional[int] = None,
+    along: Sequence[str] = (),
     after_send: Optional[Callable[[int], None]] = None,
 ) -> StreamingQuery:
     """Start the relay over a landing stream.
@@ -121,7 +124,8 @@ def start_relay(
     ``trigger_seconds``. ``routes`` maps subscriptions to output topics
     (see :func:`relayline.operators.routing.relay_routes`). ``send_partitions``
     spreads each batch's sends over that many tasks (one client each) when
-    the landed files are too few to give the wanted send parallelism.
+    the landed files are too few to give the wanted send parallelism. ``along``
+    may hand ``ack_id`` to the publisher, whose own record then names deliveries.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -134,6 +138,7 @@ def start_relay(
             mode=mode,
             max_in_flight=max_in_flight,
             send_partitions=send_partitions,
+            along=along,
             after_send=after_send,
         )
 

@@ -28,7 +28,7 @@ class RecordingPublisher(FilePublisher):
         self.calls = 0
         self.lock = threading.Lock()
 
-    def publish(self, topic, data):
+    def publish(self, topic, data, **notes):
         self.calls += 1
         bad = self.reject_md5 is not None and hashlib.md5(bytes(data)).hexdigest() == self.reject_md5
         if bad and not self.fail_on_confirm:
@@ -45,7 +45,7 @@ class RecordingPublisher(FilePublisher):
             if bad:
                 fut.set_exception(RuntimeError("confirmation failed in the test publisher"))
             else:
-                fut.set_result(super(RecordingPublisher, self).publish(topic, data).result())
+                fut.set_result(super(RecordingPublisher, self).publish(topic, data, **notes).result())
 
         if self.delay:
             threading.Thread(target=confirm, daemon=True).start()

@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta, timezone
 
-from relayline.plans.landing import compact, write_partitioned
-from relayline.schemas import LANDING_COLUMNS, LANDING_SCHEMA
-from relayline.sinks.versioned import VersionedTable
+from relayline.plans.landing import write_partitioned
+from relayline.schemas import LANDING_SCHEMA
+from relayline.sources.landing_table import LandingTable
 from tests.compare import spark_rows
 
 T0 = datetime(2026, 3, 4, 12, tzinfo=timezone.utc)
@@ -41,12 +41,38 @@ def test_rewriting_a_date_replaces_only_that_date(spark, work):
 
 def test_compaction_keeps_rows_and_is_repeatable(spark, work):
     rows = _rows("x", range(10)) * 2 + [("n", "ack-n", "s", T0, T0, 3, "k", None, None)]
-    table = VersionedTable(spark, f"{work}/table")
-    table.commit(spark.createDataFrame(rows, LANDING_SCHEMA).repartition(12))
-    before = sorted(spark_rows(table.read().select(*LANDING_COLUMNS)), key=repr)
-    first = compact(spark, table, target_file_bytes=1 << 30)
-    once = sorted(spark_rows(table.read().select(*LANDING_COLUMNS)), key=repr)
-    compact(spark, table, target_file_bytes=1 << 30)
-    twice = sorted(spark_rows(table.read().select(*LANDING_COLUMNS)), key=repr)
-    assert before == once == twice
-    assert len(spark.read.parquet(first).inputFiles()) == 1
+    table = LandingTable(spark, work)
+    assert table.read().isEmpty()
+    for part in (rows[:5], rows[5:], []):
+        table.land(spark.createDataFrame(part, LANDING_SCHEMA).repartition(6))
+    states = [sorted(spark_rows(table.read()), key=repr)]
+    for _ in range(2):
+        table.compact()
+        states.append(sorted(spark_rows(table.read()), key=repr))
+        assert len(table.read().inputFiles()) == 1
+    assert states[0] == states[1] == states[2] == sorted(spark_rows(spark.createDataFrame(rows, LANDING_SCHEMA)), key=repr)
+
+
+def test_purging_rewrites_only_what_holds_old_rows(spark, work):
+    table = LandingTable(spark, work)
+    table.land(spark.createDataFrame(_rows("old", [0, 1]), LANDING_SCHEMA))
+    table.land(spark.createDataFrame(_rows("new", [8]), LANDING_SCHEMA))
+    untouched = set(table.read().where("message_id = 'new-8'").inputFiles())
+    subscriptions = spark.createDataFrame([("projects/p/subscriptions/a", "t")], "subscription string, topic string")
+    topics = spark.createDataFrame([("t", 24)], "topic string, retention_hours int")
+    for purged in (2, 0):
+        counts = table.purge(subscriptions, topics, T0 + timedelta(days=3))
+        assert sum(r["count"] for r in counts.collect()) == purged
+        assert sorted(r.ack_id for r in table.read().collect()) == ["ack-new-8-a", "ack-new-8-b", "ack-old-0-b", "ack-old-1-b"]
+    assert len(untouched & set(table.read().inputFiles())) >= 1
+
+
+def test_a_round_that_was_never_listed_is_found_again(spark, work):
+    table = LandingTable(spark, work)
+    name = table.land(spark.createDataFrame(_rows("x", [0]), LANDING_SCHEMA))
+    table.acknowledged(name)
+    lost = "0" * 32
+    spark.createDataFrame(_rows("y", [0]), LANDING_SCHEMA).write.parquet(f"{work}/landed-{lost}")
+    assert table.read().count() == 2
+    assert table.unfinished() == [lost]
+    assert table.unfinished() == [lost] and table.read().count() == 4

@@ -1,6 +1,7 @@
 """Sending from executors: receipts, failures, bounded overlap, and the relay stream."""
 
 import hashlib
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -139,3 +140,26 @@ def test_empty_landing_file_sends_nothing(spark, work):
     )
     assert read_published(spark, f"{work}/topic").count() == 0
     assert read_receipts(spark, folders.receipts).count() == 0
+
+
+def test_a_store_without_appends_confirms_stored_messages(spark, work, monkeypatch):
+    from relayline.sinks import lines
+    from relayline.sinks.publisher import FilePublisher
+
+    monkeypatch.setattr(lines, "grows_in_place", lambda folder: False)
+    folder = local_path(work)
+    os.makedirs(folder)
+    client = FilePublisher(f"file://{folder}")
+    first, second = (client.publish(TOPIC, data, ack_id=name) for data, name in ((b"one", "a"), (b"two", None)))
+    assert not os.listdir(folder) and not first.done()
+    assert first.result(timeout=1) != second.result(timeout=1)
+    assert len(os.listdir(folder)) == 1
+    client.publish(TOPIC, b"three")
+    client.close()
+    received = {bytes(r.data): r.notes for r in read_published(spark, folder).collect()}
+    assert received == {b"one": {"ack_id": "a"}, b"two": {"ack_id": None}, b"three": None}
+
+
+def test_a_folder_that_tasks_cannot_write_to_fails_before_sending():
+    with pytest.raises(ValueError, match="can't write"):
+        FilePublisherFactory("unknown-store://bucket/topic")

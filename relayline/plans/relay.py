@@ -116,18 +116,15 @@ def backfill(spark: SparkSession, landed: DataFrame, routes: DataFrame, root: st
     """Batch relay of a whole landing table into ``root/output``, with receipts.
 
     The output folder is overwritten as a whole. Each written row gets an
-    output message id; the receipts table is derived from the committed
-    output, so it holds exactly one receipt per row that was written.
+    output message id. The receipts table is derived from the committed output, so it
+    holds exactly one receipt per row that was written, confirmed once the folder was.
     """
     routed = with_reason(landed, routes)
-    out = (
-        outbound(routed, "publish_time", "ack_id")
-        .withColumn("output_message_id", F.expr("uuid()"))
-        .withColumn("confirmed_at", F.current_timestamp())
-    )
+    out = outbound(routed, "publish_time", "ack_id").withColumn("output_message_id", F.expr("uuid()"))
     out.write.mode("overwrite").parquet(f"{root}/output")
+    committed_at = datetime.now(timezone.utc)
     written = spark.read.parquet(f"{root}/output")
-    receipts_of(written, 0, "ack_id").write.mode("overwrite").parquet(f"{root}/receipts")
+    receipts_of(written.withColumn("confirmed_at", F.lit(committed_at)), 0, "ack_id").write.mode("overwrite").parquet(f"{root}/receipts")
     return written
 
 

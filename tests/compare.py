@@ -12,6 +12,7 @@ import duckdb
 
 TABLES = [
     "topics", "subscriptions", "pulled_messages", "ack_events", "relay_receipts", "relay_log", "events",
+    "dead_letters", "dead_letter_replays", "feed_messages",
 ]
 
 

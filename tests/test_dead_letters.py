@@ -1,6 +1,7 @@
-"""Dead-lettered deliveries are acknowledged on the subscription that they came from."""
+"""Dead letters are acknowledged on the subscription that they came from, and sent back once."""
 
-from relayline.plans.dead_letters import route_dead_letters
+from relayline.plans.dead_letters import replay_dead_letters, route_dead_letters
+from relayline.sinks.publisher import read_published
 from relayline.sources.subscription import read_acks
 from tests.compare import spark_rows
 
@@ -11,3 +12,13 @@ def test_acknowledgements_name_their_subscription(spark, work, data_dir):
     acks = read_acks(spark, f"{work}/acks").select("subscription", "ack_id")
     assert sorted(spark_rows(acks)) == sorted(spark_rows(sent)) and not sent.isEmpty()
     assert spark.read.parquet(f"{work}/quarantine").count() == rows.where("data is null").count()
+
+
+def test_a_second_replay_sends_nothing(spark, data_dir, work):
+    folder = f"{data_dir}/odd"
+    first = replay_dead_letters(spark, folder, work).count()
+    assert first > 0
+    assert replay_dead_letters(spark, folder, work).count() == 0
+    assert read_published(spark, f"{work}/topic").count() == first
+    quarantined = spark.read.parquet(f"{work}/quarantine")
+    assert quarantined.count() > 0 and quarantined.where("source_topic is not null and data is not null").isEmpty()

@@ -17,7 +17,7 @@ def successful_acks(acks: DataFrame) -> DataFrame:
     return acks.where((F.col("action") == "ack") & (F.col("result") == "ok"))
 
 
-def ack_latency(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame, **quantile_options) -> DataFrame:
+def ack_latency(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per subscription: pull-to-first-successful-ack latency statistics and deadline misses."""
     first_ack = successful_acks(acks).groupBy("ack_id").agg(F.min("at").alias("_acked_at"))
     latency_us = F.unix_micros("_acked_at") - F.unix_micros("received_at")
@@ -41,7 +41,6 @@ def ack_latency(landed: DataFrame, acks: DataFrame, subscriptions: DataFrame, **
             F.count_if(over).alias("_over"),
             F.max("ack_deadline_s").alias("_deadline"),
         ),
-        **quantile_options,
     )
     return stats.select(
         "subscription",

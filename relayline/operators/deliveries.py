@@ -207,7 +207,7 @@ def payload_repeats(landed: DataFrame) -> DataFrame:
     )
 
 
-def payload_size_profile(landed: DataFrame, **quantile_options) -> DataFrame:
+def payload_size_profile(landed: DataFrame) -> DataFrame:
     """Per subscription: rows, null/empty payloads, byte totals, mean and nearest-rank p99."""
     size = F.octet_length("data").cast("bigint")
     base = landed.select("subscription", size.alias("_size"))
@@ -225,7 +225,6 @@ def payload_size_profile(landed: DataFrame, **quantile_options) -> DataFrame:
             F.max("_size").cast("bigint").alias("max_bytes"),
             (F.sum("_size") / F.count("_size")).cast("double").alias("mean_bytes"),
         ),
-        **quantile_options,
     )
 
 

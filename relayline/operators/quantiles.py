@@ -1,15 +1,10 @@
 """Order statistics per group without gathering a group in one place.
 
 :func:`exact_quantiles` returns exact percentiles of an integer column per group.
-It first counts each group. When the largest group is within a proven bound it
-uses Spark's ``percentile`` / ``percentile_disc`` aggregates, whose partial
-buffers hold one entry per distinct value. Beyond that bound it runs an
-iterative histogram refinement: each round counts the values inside every
-target's current range in ``buckets`` equal-width buckets (a partial
-aggregation, so a hot group is spread over all map tasks), keeps the bucket
-holding the wanted rank and narrows the range to it, until the range holds a
-single value. It takes ``ceil(log_buckets(range))`` rounds, a handful for
-64-bit values, and no task holds more than ``buckets`` counts per target.
+It counts each value of a group, which map tasks combine, and cuts the counts
+into slices by group and value, so a hot group is spread over many slices.
+How many values come before a slice follows from the slices' totals, one row per
+slice and group, and so each slice knows which ranks its values have.
 
 :func:`relative_error_quantiles` is a mergeable log-bucket sketch (the DDSketch
 construction): values are counted in buckets whose bounds grow geometrically by
@@ -22,15 +17,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayline.workspace import shared_root
 
-DEFAULT_IN_MEMORY_LIMIT = 1_000_000
-DEFAULT_BUCKETS = 4096
-_TARGET_KEYS = ["_t", "_side"]
-
 
 def _fraction(p: float) -> Fraction:
     f = Fraction(str(p))
@@ -39,67 +30,15 @@ def _fraction(p: float) -> Fraction:
     return f
 
 
-def _targets(stats: DataFrame, keys: list[str], probs: list[Fraction], method: str) -> DataFrame:
-    """One row per group and wanted rank (1-based position in sorted order)."""
-    n = F.col("_n")
-    parts = []
-    for t, f in enumerate(probs):
-        num, den = f.numerator, f.denominator
-        if method == "linear":
-            scaled = (n - 1) * F.lit(num)
-            low = F.floor(scaled / F.lit(den)).cast("bigint")
-            frac = (F.pmod(scaled, F.lit(den)) / F.lit(float(den))).cast("double")
-            sides = [(0, low + 1), (1, F.least(low + 2, n))]
-        else:
-            rank = F.greatest(
-                F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint"), F.lit(1).cast("bigint")
-            )
-            frac = F.lit(0.0)
-            sides = [(0, rank)]
-        for side, rank in sides:
-            parts.append(
-                stats.select(
-                    *keys,
-                    F.lit(t).alias("_t"),
-                    F.lit(side).alias("_side"),
-                    rank.cast("bigint").alias("_rank"),
-                    frac.alias("_frac"),
-                    "_lo",
-                    "_hi",
-                )
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _refine_round(values: DataFrame, targets: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    width = F.greatest(
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(float(buckets))).cast("bigint"),
-        F.lit(1).cast("bigint"),
-    )
-    ranges = targets.withColumn("_w", width)
-    running = Window.partitionBy(*keys, *_TARGET_KEYS).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    counts = (
-        values.join(ranges.select(*keys, *_TARGET_KEYS, "_lo", "_hi", "_w"), on=keys)
-        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, *_TARGET_KEYS, F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("bigint").alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_cum", F.sum("_c").over(running))
-    )
-    return (
-        counts.join(ranges, on=keys + _TARGET_KEYS)
-        .where((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank")))
-        .select(
-            *keys,
-            *_TARGET_KEYS,
-            "_frac",
-            (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank"),
-            (F.col("_lo") + F.col("_b") * F.col("_w")).alias("_lo"),
-            F.least(F.col("_lo") + (F.col("_b") + 1) * F.col("_w") - 1, F.col("_hi")).alias("_hi"),
-        )
-    )
+def _ranks(n: Column, f: Fraction, method: str) -> tuple[Column, Column, Column]:
+    """The ranks (from 1) of the two values around a percentile of ``n`` values, and the weight of the second."""
+    num, den = F.lit(f.numerator), F.lit(f.denominator)
+    if method == "linear":
+        scaled = (n - 1) * num
+        low = F.floor(scaled / den) + 1
+        return low, F.least(low + 1, n), F.pmod(scaled, den) / den
+    rank = F.greatest(F.ceil(n * num / den), F.lit(1))
+    return rank, rank, F.lit(0.0)
 
 
 def exact_quantiles(
@@ -110,75 +49,49 @@ def exact_quantiles(
     *,
     method: str = "linear",
     extra_aggs: tuple = (),
-    in_memory_limit: int = DEFAULT_IN_MEMORY_LIMIT,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact percentiles of integer column ``value`` per group of ``keys``.
 
     ``method='linear'`` interpolates between the order statistics at position
     ``p * (n - 1)``; ``method='nearest_rank'`` returns the smallest value with
     at least ``p`` of the group's values at or below it. Null values are
-    ignored in the percentiles; groups are those of ``df``. ``extra_aggs``
-    (aggregate columns over ``df``) are computed in the same first pass that
-    counts each group. The result has ``keys``, the extra aggregates and one
+    ignored in the percentiles; groups are those of ``df``. The result has ``keys``,
+    ``extra_aggs`` (aggregate columns over ``df``) and one
     column per entry of ``probs`` (double for linear, bigint for nearest
     rank; null for a group without values).
 
-    The first pass is checkpointed (one row per group), so the input is read
-    once for it and once more for the percentiles.
+    ``df`` is stored and read twice, so give it the columns that are needed and no others.
     """
     if method not in ("linear", "nearest_rank"):
         raise ValueError(f"unknown method {method!r}")
-    shared_root(df.sparkSession)
-    fractions = [_fraction(p) for p in probs.values()]
-    names = list(probs)
-    v = F.col(value).cast("bigint")
-    stats = (
-        df.groupBy(*keys)
-        .agg(
-            *extra_aggs,
-            F.count(v).alias("_n"),
-            F.min(v).alias("_lo"),
-            F.max(v).alias("_hi"),
-        )
-        .checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_root(spark)
+    fractions = {name: _fraction(p) for name, p in probs.items()}
+    # A struct of the keys joins groups whose keys are null, too.
+    rows = df.withColumn("_group", F.struct(*keys)).checkpoint(eager=True)
+    counts = rows.where(F.col(value).isNotNull()).groupBy("_group", F.col(value).cast("bigint").alias("_v")).agg(F.count("*").alias("_c"))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = counts.repartitionByRange(slices, "_group", "_v").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    group = Window.partitionBy("_group")
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_group", "_slice").agg(F.sum("_c").alias("_s")).select(
+        "_group", "_slice", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_before"), F.sum("_s").over(group).alias("_n")
     )
-    largest = stats.agg(F.max("_n"), F.max(F.col("_hi") - F.col("_lo"))).first()
-    extra_names = [c for c in stats.columns if c not in keys and c not in ("_n", "_lo", "_hi")]
-    out_type = "double" if method == "linear" else "bigint"
-    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-
-    if not largest[0]:
-        picked = stats.select(*keys, *[F.lit(None).cast(out_type).alias(n) for n in names])
-    elif largest[0] <= in_memory_limit:
-        if method == "linear":
-            aggs = [F.percentile("_v", float(f)).alias(n) for n, f in zip(names, fractions)]
-        else:
-            aggs = [
-                F.expr(f"percentile_disc({float(f)}) WITHIN GROUP (ORDER BY _v)").cast("bigint").alias(n)
-                for n, f in zip(names, fractions)
-            ]
-        picked = vals.groupBy(*keys).agg(*aggs)
-    else:
-        spread = max(int(largest[1]), 1) + 1
-        rounds = max(1, math.ceil(math.log(spread) / math.log(buckets)) + 1)
-        values = vals.checkpoint(eager=True)
-        targets = _targets(stats.where(F.col("_n") > 0), keys, fractions, method)
-        for _ in range(rounds):
-            targets = _refine_round(values, targets, keys, buckets).checkpoint(eager=True)
-        ends = targets.groupBy(*keys, "_t").agg(
-            F.min_by("_lo", "_side").alias("_low"),
-            F.max_by("_lo", "_side").alias("_high"),
-            F.first("_frac").alias("_frac"),
-        )
-        if method == "linear":
-            stat = (F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))).cast("double")
-        else:
-            stat = F.col("_low").cast("bigint")
-        picked = ends.groupBy(*keys).pivot("_t", list(range(len(names)))).agg(F.first(stat)).select(
-            *keys, *[F.col(str(t)).alias(n) for t, n in enumerate(names)]
-        )
-    return stats.join(picked, keys, "left").select(*keys, *extra_names, *names)
+    within = Window.partitionBy("_group", "_slice").orderBy("_v")
+    ranked = sliced.join(totals, ["_group", "_slice"]).withColumn("_last", F.col("_before") + F.sum("_c").over(within))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_c") < rank), F.col("_v")))
+
+    found = []
+    for name, f in fractions.items():
+        low, high, weight = _ranks(F.col("_n"), f, method)
+        exact = at(low) if method == "nearest_rank" else at(low) + F.max(weight) * (at(high) - at(low))
+        found.append(exact.cast("bigint" if method == "nearest_rank" else "double").alias(name))
+    picked = ranked.groupBy("_group").agg(*found)
+    # A count keeps the aggregation valid without any other aggregate.
+    stats = rows.groupBy("_group").agg(F.count("*").alias("_rows"), *extra_aggs)
+    return stats.join(picked, "_group", "left").select("_group.*", *stats.columns[2:], *probs)
 
 
 def relative_error_quantiles(

@@ -129,7 +129,7 @@ def topic_throughput(receipts: DataFrame) -> DataFrame:
 
 
 def end_to_end_latency(
-    landed: DataFrame, subscriptions: DataFrame, receipts: DataFrame, **quantile_options
+    landed: DataFrame, subscriptions: DataFrame, receipts: DataFrame
 ) -> DataFrame:
     """Per topic: publish-to-confirmation latency for payloads that identify one landed row."""
     unique_rows = (
@@ -155,7 +155,6 @@ def end_to_end_latency(
             F.count(F.lit(1)).alias("matched"),
             (F.max("_us") / F.lit(1e6)).cast("double").alias("max_latency_s"),
         ),
-        **quantile_options,
     )
     return stats.select(
         "topic",

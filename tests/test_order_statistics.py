@@ -23,6 +23,7 @@ def _groups(seed=7):
     rows += [("single", 17)]
     rows += [("nulls", None), ("nulls", 4), ("nulls", None)]
     rows += [("only-null", None)]
+    rows += [(None, v) for v in (7, 8)]
     return rows
 
 
@@ -40,15 +41,14 @@ def _nearest(vals, p):
     return s[k - 1]
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
 @pytest.mark.parametrize("method", ["linear", "nearest_rank"])
-def test_exact_quantiles_match_brute_force(spark, limit, method):
+def test_exact_quantiles_match_brute_force(spark, method):
     rows = _groups()
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
     got = {
         r.g: r
-        for r in exact_quantiles(df, ["g"], "v", probs, method=method, in_memory_limit=limit, buckets=16).collect()
+        for r in exact_quantiles(df, ["g"], "v", probs, method=method).collect()
     }
     by_group = {}
     for g, v in rows:

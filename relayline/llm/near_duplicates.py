@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
 from relayline.llm.components import connected_components
+from relayline.llm.joins import with_found
 from relayline.llm.storage import stored
-from relayline.llm.text import find_words, hash_runs, hash_spans, mix, text_slices
+from relayline.llm.text import TextSlice, find_words, hash_runs, hash_spans, mix, text_slices
 from relayline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -118,11 +119,16 @@ def band_keys(table: np.ndarray, coordinates: int = BAND_COORDINATES) -> np.ndar
     return keys
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[TextSlice]:
+    """Slices with no more documents than the upper bits of a shingle's number can tell apart."""
+    return text_slices((batch.slice(k, 1 << 16) for batch in batches for k in range(0, batch.num_rows, 1 << 16)), column)
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the set, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in _slices(batches):
             sets = shingle_sets(part.data, part.bounds)
             sums = []
             for salt in (np.uint64(1), np.uint64(2)):
@@ -143,7 +149,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs a, b of documents whose full sets overlap by at least ``percent``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text_a"):
+        for part in _slices(batches, "text_a"):
             other = next(text_slices([part.rows], "text_b", 1 << 62))
             first, second = shingle_sets(part.data, part.bounds), shingle_sets(other.data, other.bounds)
             both = np.intersect1d(first.keys, second.keys, assume_unique=True)
@@ -168,12 +174,13 @@ def _sharing_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
 
     Similar sets can't differ in all of their rarest shingles: if each set is put in order of how many
     documents have a shingle, the beginnings that are just longer than what similar sets may differ
-    in have one in common. A passage that many documents share comes late in that order, so it
-    makes no pairs.
+    in have one in common. The smaller set of a pair has most of its shingles in common with the larger one,
+    so a seventh of it is enough. A passage or template that many documents share comes later in that
+    order and makes no pairs.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in _slices(batches):
             sets = shingle_sets(part.data, part.bounds)
             owner = pa.array(sets.document)
             yield pa.RecordBatch.from_arrays(
@@ -196,11 +203,12 @@ def _sharing_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
         listed.join(counts, "shingle").withColumn("place", F.row_number().over(rarest))
         .where(f"across and place <= n - ceil({percent} * n / 100) + 1").select("doc_id", "component", "n", "place", "shingle")
     )
-    left = first.toDF("a", "group_a", "n_a", "place_a", "shingle")
-    right = first.toDF("b", "group_b", "n_b", "place_b", "shingle")
+    smaller = first.where(f"place <= n - ceil({2 * percent} * n / {100 + percent}) + 1").toDF("a", "group_a", "n_a", "place_a", "shingle")
+    larger = first.toDF("b", "group_b", "n_b", "place_b", "shingle")
     # From the first shingle that two sets share, no more follow than either set has left.
     enough = f"{100 + percent} * (1 + least(n_a - place_a, n_b - place_b)) >= {percent} * (n_a + n_b)"
-    return left.join(right, "shingle").where("a < b and group_a <> group_b").where(enough).select("a", "b").distinct()
+    pairs = smaller.join(larger, "shingle").where("struct(n_a, a) < struct(n_b, b) and group_a <> group_b").where(enough)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -209,7 +217,7 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(_signatures(docs), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a_class"))
+    classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a_class"), F.count("*").alias("copies"))
     members = (
         linkable.join(classes.select(F.col("a_class").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
@@ -236,12 +244,11 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "groups")
     named = classes.join(groups, F.col("a_class") == F.col("node"), "left").select(
-        "set_a", "set_b", F.coalesce("component", "a_class").alias("component")
-    )
-    alone = F.col("n_shingles").eqNullSafe(0) | F.col("doc_id").isNull()
-    return signed.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component")).alias("component_id")
+        "set_a", "set_b", "copies", F.coalesce("component", "a_class").alias("component_id")
     )
+    found = with_found(linkable.select("doc_id", "n_shingles", "set_a", "set_b"), stored(named, "classes"), ["set_a", "set_b"], "copies")
+    alone = signed.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return found.select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

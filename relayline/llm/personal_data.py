@@ -305,6 +305,11 @@ def personal_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Spa
     return strict, added
 
 
+def _marked(texts: pa.Array) -> pa.Array:
+    """Whether a text has any sign that personal data has."""
+    return pc.fill_null(pc.match_substring_regex(texts, r"[0-9@]|\[at\]|\(at\)"), False)
+
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -324,8 +329,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             texts = batch.column(text_col)
             strict: list[list[dict]] = [[] for _ in range(len(texts))]
             added: list[list[dict]] = [[] for _ in range(len(texts))]
-            marked = pc.fill_null(pc.match_substring_regex(texts, r"[0-9@]|\[at\]|\(at\)"), False)
-            for row in np.flatnonzero(marked.to_numpy(zero_copy_only=False)).tolist():
+            for row in np.flatnonzero(_marked(texts).to_numpy(zero_copy_only=False)).tolist():
                 strict[row], added[row] = map(ordered, personal_spans(texts[row].as_py(), weights))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(strict, kind), pa.array(added, kind)],
@@ -337,30 +341,34 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.mapInArrow(search, schema)
 
 
+def redacted(text: str, spans: list[Span]) -> str:
+    """The text with the kind of each span in its place. Of overlapping spans the first is named, and all of
+    their text goes."""
+    parts, at = [], 0
+    for span in sorted(spans, key=lambda s: (s.start, s.end, s.kind)):
+        if span.start >= at:
+            parts += [text[at : span.start], f"[{span.kind.upper()}]"]
+        at = max(at, span.end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with each piece of personal data replaced by its kind in brackets."""
-    found = find_personal_data(docs, text_col)
-    text = F.col(text_col)
-    spans = F.array_sort(
-        F.transform(
-            F.concat("strict_spans", "added_spans"),
-            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
-        )
-    )
-    # Of overlapping spans the first is named, and all of their text goes.
-    built = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["text"])
-            .otherwise(F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            .alias("text"),
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    clean = F.when(F.size(spans) > 0, built).otherwise(text)
-    return found.withColumn(text_col, clean).select(*docs.columns)
+    ship_package(docs.sparkSession)
+    weights = trained_weights()
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col)
+            marked = _marked(texts)
+            changed = []
+            for text in texts.filter(marked):
+                strict, added = personal_spans(text.as_py(), weights)
+                changed.append(redacted(text.as_py(), strict + added))
+            texts = pc.replace_with_mask(texts, marked, pa.array(changed, texts.type))
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, texts)
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def _span_list(spans: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK_MATCHES = 128
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -30,7 +31,8 @@ def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
     length of one group.
 
     The parts between matches and the matches themselves take turns in the text, so the
-    offsets are running sums of their lengths.
+    offsets are running sums of their lengths. They are summed in blocks first, as a growing list is
+    copied with every match.
     """
     regex = F.lit(pattern)
     lengths = F.arrays_zip(
@@ -39,22 +41,46 @@ def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
         F.transform(F.regexp_extract_all(text, regex, F.lit(value_group)), F.length).alias("value"),
     )
     span = "array<struct<start:int,end:int,value:int>>"
-    found = F.aggregate(
+
+    def in_block(block: Column) -> Column:
+        """The length of a block of matches and its spans, counted from where it begins."""
+        return F.aggregate(
+            block,
+            F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans")),
+            lambda done, x: F.struct(
+                (done["at"] + x["gap"] + x["match"]).alias("at"),
+                F.concat(
+                    done["spans"],
+                    F.array(
+                        F.struct(
+                            (done["at"] + x["gap"]).alias("start"),
+                            (done["at"] + x["gap"] + x["match"]).alias("end"),
+                            x["value"].alias("value"),
+                        )
+                    ),
+                ).alias("spans"),
+            ),
+        )
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(
+            spans,
+            lambda x: F.struct((x["start"] + by).alias("start"), (x["end"] + by).alias("end"), x["value"].alias("value")),
+        )
+
+    found = let(
         F.filter(lengths, lambda x: x["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + x["match"]).alias("at"),
-            F.concat(
-                done["spans"],
-                F.array(
-                    F.struct(
-                        (done["at"] + x["gap"]).alias("start"),
-                        (done["at"] + x["gap"] + x["match"]).alias("end"),
-                        x["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+        lambda whole: F.aggregate(
+            F.transform(
+                F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK_MATCHES)),
+                lambda first: in_block(F.slice(whole, first, BLOCK_MATCHES)),
+            ),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("parts")),
+            lambda done, block: F.struct(
+                (done["at"] + block["at"]).alias("at"),
+                F.concat(done["parts"], F.array(moved(block["spans"], done["at"]))).alias("parts"),
+            ),
+            lambda done: F.flatten(done["parts"]),
         ),
-        lambda done: done["spans"],
     )
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(span))

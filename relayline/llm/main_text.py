@@ -10,13 +10,14 @@ Link text has no length, but is kept between lines that have some.
 Where a page marks its article, nothing needs to be guessed from lengths: the main text is all text in
 that element, except what is marked as something else.
 
-Null and empty pages, and short texts without any block, have an empty main text.
+Null and empty pages have an empty main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -92,11 +93,10 @@ def page_lines(page: str) -> list[Line]:
     lines: list[Line] = []
     line = Line(0)
     stack: list[tuple[str, bool, int]] = []  # tag, whether its text is dropped, 1 in main, 2 in an article
-    links = 0
+    open_tags: Counter[str] = Counter()
 
     def close(depth: int) -> None:
-        nonlocal links
-        links -= sum(tag == "a" for tag, _, _ in stack[depth:])
+        open_tags.subtract(tag for tag, _, _ in stack[depth:])
         del stack[depth:]
 
     at = 0
@@ -104,7 +104,7 @@ def page_lines(page: str) -> list[Line]:
         text = page[at : match.start() if match else len(page)]
         if text and not (stack and stack[-1][1]):
             line.parts.append(text)
-            line.length += 0 if links else len(text.strip())
+            line.length += 0 if open_tags["a"] else len(text.strip())
         if not match:
             break
         at = match.end()
@@ -114,7 +114,8 @@ def page_lines(page: str) -> list[Line]:
         if tag not in INLINE:
             lines.append(line)
         if match["close"]:
-            for depth in range(len(stack) - 1, -1, -1):
+            # Without an open tag of the name, a search through all others would be in vain.
+            for depth in range(len(stack) - 1 if open_tags[tag] else -1, -1, -1):
                 if stack[depth][0] == tag:
                     close(depth)
                     break
@@ -126,7 +127,7 @@ def page_lines(page: str) -> list[Line]:
             _, dropped, article = stack[-1] if stack else ("", False, 0)
             dropped = dropped or _is_dropped(tag, match["attributes"], article > 0)
             stack.append((tag, dropped, max(article, {"main": 1, "article": 2}.get(tag, 0))))
-            links += tag == "a"
+            open_tags[tag] += 1
         if tag not in INLINE:
             line = Line(stack[-1][2] if stack else 0)
     return [*lines, line]
@@ -155,8 +156,6 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     marked = max((line.article for line, _ in lines if line.length), default=0)
     if marked:
         return " ".join(text for line, text in lines if line.article >= marked)
-    if len(found) == 1 and found[0].length < surge:
-        return ""
     stretches = _stretches([line.length for line, _ in lines], window, surge)
     return " ".join(text for first, end in stretches for _, text in lines[first:end])
 

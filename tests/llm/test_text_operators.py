@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -177,7 +178,7 @@ def test_strict_spans_match_plain_patterns():
         ("<p>Boats</p>" + "<p><a href=x>Menu</a></p>" * 4 + "<h1>Sold</h1>\n<p>The boat is gone.</p>", "Sold The boat is gone."),
         ("", ""),
         ("<article>", ""),
-        ("no markup", ""),
+        ("no markup", "no markup"),
     ],
 )
 def test_main_text_of_pages(page, text):
@@ -197,3 +198,50 @@ def test_empty_tables_give_empty_results(spark):
     assert decontamination.find_passages(docs, items).isEmpty()
     assert personal_data.redact(docs).isEmpty()
     assert quality.quality_ledger(docs).isEmpty()
+
+
+def test_dense_texts_take_time_in_proportion(spark):
+    # Made-up hexadecimal strings and a made-up page: minutes each if every match or tag looked at all others.
+    count = 100_000
+    word = "0123456789abcdef" * 2
+    docs = spark.createDataFrame([(1, f"{word} " * count + "é " + word)], "doc_id long, text string")
+    started = time.monotonic()
+    spans = secret_scan.scan_unseen(secret_scan.addressed(docs, "doc_id", "text")).selectExpr("size(spans) n", "element_at(spans, -1) last").first()
+    assert spans.n == count + 1 and (spans.last.start, spans.last.end) == (33 * count + 2, 33 * count + 34)
+    page = "<article>" + "<i>x</b>" * count + "</article>"
+    assert len(main_text.main_text(page)) == count
+    text = "a@b.org " * count
+    found = [personal_data.Span("email", 8 * k, 8 * k + 7) for k in range(count)]
+    assert personal_data.redacted(text, found) == "[EMAIL] " * count
+    assert time.monotonic() - started < 60
+
+
+def test_documents_on_one_template_are_compared_once_their_own_words_agree(spark):
+    rng = random.Random(8)
+    template = _prose(rng, 150)
+    texts = [f"{_prose(rng, 50)} {template}" for _ in range(40)]
+    texts += [f"{texts[0]} {_prose(rng, 20)}", f"{_prose(rng, 4)} {texts[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {**{k: k for k in range(40)}, 40: 0, 41: 1}
+
+
+def test_pipeline_keeps_what_every_stage_keeps(spark, tmp_path):
+    # All texts are invented for the test.
+    rng = random.Random(2)
+    item = _prose(rng, 40)
+    clean = [_prose(rng, 120) for _ in range(4)]
+    texts = [clean[0], clean[1], clean[2] + " write a.b@c.org", clean[3], clean[0], f"{clean[1]} more", "too short", f"{_prose(rng, 80)} {item}", None]
+    rows = [(k, text, "en", "web", len(text or ""), "own") for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, strict_spans string").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert set(docs.columns) == {"doc_id", "text", "lang", "source", "n_chars", "strict_spans"}
+    kept = {r.doc_id: (r.text, r.n_chars, r.strict_spans) for r in docs.collect()}
+    assert set(kept) == {0, 1, 2, 3}
+    assert kept[2] == (clean[2] + " write [EMAIL]", len(clean[2]) + 14, "own")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2, 3}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
@@ -243,6 +243,48 @@ def replay_range(spark: SparkSession, tables: str, root: str | None = None) -> D
     return _received(spark, f"{root}/topic")
 
 
+def relay_in_order(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Relay every message of the subscriptions with ordering enabled once, each ordering key in publish order.
+
+    However late or often a message landed, its earliest delivery is sent. All messages of a key pass through
+    one client that confirms each before the next, as order asks for; rows stream through it, so a busy
+    key takes time, but no memory. Messages without a key are spread over all clients. Null payloads go
+    to ``root/quarantine``. Returns the sends, with their place in the order of their key.
+    """
+    root = (root or new_work_dir(spark, "ordered-relay")).rstrip("/")
+    subscriptions = read_table(spark, tables, "subscriptions").where("ordering_enabled and relay_topic is not null")
+    first = F.min_by(F.struct("publish_time", "ordering_key", "data"), F.struct("received_at", "ack_id"))
+    landed = read_table(spark, tables, LANDING).join(subscriptions.select("subscription"), "subscription", "left_semi")
+    landed.groupBy("subscription", "message_id").agg(first.alias("first")).select(
+        "subscription", "message_id", "first.*"
+    ).write.mode("overwrite").parquet(f"{root}/messages")
+    messages = spark.read.parquet(f"{root}/messages")
+    messages.where("data is null").write.mode("overwrite").parquet(f"{root}/quarantine")
+
+    unordered = F.col("ordering_key") == ""
+    lane = Window.partitionBy("subscription", "ordering_key", "lane").orderBy("publish_time", "message_id")
+    lined_up = (
+        messages.where("data is not null")
+        .join(relay_routes(subscriptions).select("subscription", F.col("relay_path").alias("topic")), "subscription")
+        .withColumn("lane", F.when(unordered, F.col("message_id")))
+        .withColumn("position", F.row_number().over(lane).cast("bigint"))
+    )
+    # The window leaves each key in one partition and in order, which is how a task sends it.
+    sent = send_messages(
+        lined_up.select(
+            "topic", repair_utf8("data").alias("data"), "subscription", "message_id", "ordering_key",
+            F.when(~unordered, F.col("position")).alias("position"),
+        ).withColumn("payload_md5", F.md5("data")),
+        FilePublisherFactory(f"{root}/topic"),
+        along=["ordering_key"],
+    )
+    extra = ["subscription", "message_id", "ordering_key", "position"]
+    receipts_of(sent, 0, *extra, F.col("topic").alias("path")).write.mode("overwrite").parquet(f"{root}/receipts")
+    return spark.read.parquet(f"{root}/receipts").select(
+        "subscription", "message_id", F.col("path").alias("topic"), "ordering_key", "position", "payload_md5"
+    )
+
+
 FEED_SUBSCRIPTION = "projects/demo/subscriptions/event-feed"
 
 

@@ -1,12 +1,14 @@
 """Sending from executors: receipts, failures, bounded overlap, and the relay stream."""
 
 import hashlib
+import json
 import os
 from datetime import datetime, timezone
 
 import pytest
 from pyspark import cloudpickle
 from relayline.operators.routing import relay_routes
+from relayline.plans.relay import relay_in_order
 from relayline.schemas import LANDING_SCHEMA
 from relayline.sinks.publish import receipts_of, send_messages
 from relayline.sinks.publisher import FilePublisherFactory, read_published
@@ -163,3 +165,20 @@ def test_a_store_without_appends_confirms_stored_messages(spark, work, monkeypat
 def test_a_folder_that_tasks_cannot_write_to_fails_before_sending():
     with pytest.raises(ValueError, match="can't write"):
         FilePublisherFactory("unknown-store://bucket/topic")
+
+
+def test_ordering_keys_are_received_in_publish_order(spark, work, data_dir):
+    sent = relay_in_order(spark, f"{data_dir}/sf0.01", work)
+    folder = local_path(f"{work}/topic")
+    places = {r.output_message_id: (r.subscription, r.ordering_key, r.position) for r in spark.read.parquet(f"{work}/receipts").collect()}
+    assert len(places) == sent.count()
+    seen = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as lines:
+            for line in map(json.loads, lines):
+                subscription, key, position = places[line["message_id"]]
+                assert line["notes"] == {"ordering_key": key}
+                if key:
+                    assert seen.setdefault((subscription, key), (name, 0)) == (name, position - 1)
+                    seen[subscription, key] = (name, position)
+    assert max(position for _, position in seen.values()) > 10

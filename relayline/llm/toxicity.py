@@ -16,10 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.deploy import ship_package
+from relayline.llm.storage import stored
 from relayline.llm.text import TextSlice, find_words, hash_spans, mix, text_slices
 from relayline.sources.tables import read_table
 
@@ -116,26 +118,15 @@ def _telling(with_feature: np.ndarray, toxic_with: np.ndarray, count: int, toxic
     return (evidence >= LEAST_EVIDENCE) & (toxic_with * count > toxic * with_feature)
 
 
-def fit(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> Model:
-    """Weights that fit the noisy-or of sentence scores to document labels, by gradient steps."""
-    count = len(toxic)
-    if not len(features) or not toxic.any():
+def fit(keys: np.ndarray, which: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> Model:
+    """Weights that fit the noisy-or of sentence scores to document labels, by gradient steps.
+
+    ``which`` and ``sentence`` pair features, as places in ``keys``, with the sentences that have them. ``document``
+    has each sentence's document and ``toxic`` each document's label.
+    """
+    if not len(which):
         return Model(np.empty(0, np.uint64), np.empty(0), -30.0)
-    keys, which = np.unique(features, return_inverse=True)
-    pairs = np.unique(which * np.int64(count) + document[sentence])
-    feature, owner = pairs // count, pairs % count
-    telling = _telling(
-        np.bincount(feature, minlength=len(keys)),
-        np.bincount(feature, toxic[owner], len(keys)),
-        count,
-        int(toxic.sum()),
-    )
-    kept = telling[which]
-    keys, size = keys[telling], int(telling.sum())
-    pairs = np.unique(sentence[kept] * np.int64(max(size, 1)) + (np.cumsum(telling) - 1)[which[kept]])
-    sentence, which = pairs // max(size, 1), pairs % max(size, 1)
-    telling_sentences, sentence = np.unique(sentence, return_inverse=True)
-    document = document[telling_sentences]
+    size, count = len(keys), len(toxic)
     weights, bias = np.ones(size), -2.0
     speed, bias_speed = np.full(size, 1e-6), 1e-6
     for _ in range(STEPS):
@@ -151,10 +142,46 @@ def fit(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic:
     return Model(keys, weights, float(bias))
 
 
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature of a slice, with the documents and toxic documents that have it."""
+    for part in text_slices(batches):
+        found = _sentences(part)
+        toxic = part.rows.column("toxic").to_numpy() > 0
+        keys, which = np.unique(found.features, return_inverse=True)
+        pairs = np.unique(which * np.int64(len(toxic)) + found.document[found.sentence])
+        feature, owner = pairs // len(toxic), pairs % len(toxic)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(keys.view(np.int64)),
+                pa.array(np.bincount(feature, minlength=len(keys)), pa.int64()),
+                pa.array(np.bincount(feature, toxic[owner], len(keys)).astype(np.int64)),
+            ],
+            names=["feature", "documents", "toxic_documents"],
+        )
+
+
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """Sorted hashes of the features that go with toxic documents. They are chosen before they are collected."""
+    count, toxic = sample.agg(F.count("*"), F.coalesce(F.sum(F.expr("int(toxic > 0)")), F.lit(0))).first()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            told = _telling(batch.column("documents").to_numpy(), batch.column("toxic_documents").to_numpy(), count, toxic)
+            yield batch.select(["feature"]).filter(pa.array(told))
+
+    counts = sample.mapInArrow(_feature_counts, "feature long, documents long, toxic_documents long").groupBy("feature").agg(
+        F.sum("documents").alias("documents"), F.sum("toxic_documents").alias("toxic_documents")
+    )
+    # Features of clean documents alone never tell.
+    chosen = counts.where("toxic_documents > 0").mapInArrow(choose, "feature long").toArrow()
+    return np.sort(chosen.column("feature").to_numpy().view(np.uint64))
+
+
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
     """A model from at most ``limit`` labelled documents, chosen by a hash of their identifier.
 
-    ``labels`` has doc_id and toxic. The features of these documents alone are collected.
+    ``labels`` has doc_id and toxic. Only telling features, and which sentences have them, are collected, so
+    the Spark driver's memory doesn't follow the length of the texts.
     """
     ship_package(docs.sparkSession)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select(
@@ -164,35 +191,34 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     chosen = known.where("toxic > 0").orderBy(*order).limit(limit // 3).unionByName(
         known.where("toxic <= 0").orderBy(*order).limit(limit - limit // 3)
     )
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    sample = stored(texts.select("toxic", "text"), "toxicity-sample")
+    keys = _telling_features(sample)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = _sentences(part)
-            sizes = np.bincount(found.document, minlength=part.rows.num_rows)
-            order = np.argsort(found.sentence, kind="stable")
-            hashes, owner = found.features[order], found.sentence[order]
-            firsts = np.concatenate([[0], np.cumsum(sizes)])
-            at = np.searchsorted(owner, firsts)
+            place = np.minimum(np.searchsorted(keys, found.features), len(keys) - 1)
+            told = keys[place] == found.features
+            # Pairs of sentence and feature, each once and in the order of sentences.
+            pairs = np.unique(found.sentence[told] * np.int64(len(keys)) + place[told])
+            sentence, which = pairs // len(keys), pairs % len(keys)
+            cuts = np.searchsorted(found.document[sentence], np.arange(part.rows.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.rows.column("toxic"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                    pa.array([(owner[a:b] - s).astype(np.int64).tobytes() for a, b, s in zip(at, at[1:], firsts)], pa.binary()),
-                ],
-                names=["toxic", "n_sentences", "features", "sentence"],
+                [part.rows.column("toxic"), *(
+                    pa.LargeListArray.from_arrays(cuts, pa.array(x, pa.int64())).cast(pa.list_(pa.int64())) for x in (sentence, which)
+                )],
+                names=["toxic", "sentence", "which"],
             )
 
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    rows = texts.mapInArrow(features, "toxic int, n_sentences long, features binary, sentence binary").toArrow()
-    sizes = rows.column("n_sentences").to_numpy()
-    shifts = np.cumsum(sizes) - sizes
-    hashes = [np.frombuffer(x.as_py(), np.uint64) for x in rows.column("features")]
-    owners = [np.frombuffer(x.as_py(), np.int64) + s for x, s in zip(rows.column("sentence"), shifts)]
-    if not hashes:
-        return fit(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
-    toxic = rows.column("toxic").to_numpy() > 0
-    return fit(np.concatenate(hashes), np.concatenate(owners), np.repeat(np.arange(len(sizes)), sizes), toxic)
+    if not len(keys):
+        return Model(keys, np.empty(0), -30.0)
+    rows = sample.mapInArrow(sentences, "toxic int, sentence array<long>, which array<long>").toArrow().combine_chunks()
+    owner = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows.column("sentence")).to_numpy())
+    sentence, which = (pc.list_flatten(rows.column(name)).to_numpy() for name in ("sentence", "which"))
+    # Sentences are numbered by slice, so two documents may use the same numbers.
+    changed = np.concatenate([[True], (owner[1:] != owner[:-1]) | (sentence[1:] != sentence[:-1])])
+    return fit(keys, which, np.cumsum(changed) - 1, owner[changed], rows.column("toxic").to_numpy() > 0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -14,6 +14,7 @@ scored alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +77,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, smoothing: floa
     difference, the score. ``target`` has the doc_id of each target document."""
     blocks = text_blocks(docs)
     parts = count_parts(blocks)
-    vocabulary = docs.select(F.explode(words(whole_text(F.col("text")))).alias("word")).agg(
+    folded = F.translate(whole_text(F.col("text")), ascii_uppercase, ascii_lowercase)
+    vocabulary = docs.select(F.explode(words(folded)).alias("word")).agg(
         F.approx_count_distinct("word", 0.02)
     ).first()[0]
     chosen = (

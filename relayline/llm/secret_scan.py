@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.llm.expressions import matches, whole_text
+from relayline.sinks.versioned import VersionedTable
 from relayline.sources.tables import read_table
+from relayline.workspace import new_work_dir
 
 
 @dataclass(frozen=True)
@@ -97,11 +99,22 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     return texts.select("blob", "rules", F.sort_array(F.concat(*found)).alias("spans"))
 
 
-def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each version's path with all spans that the ledger holds for its content, in text order."""
+def update_ledger(ledger: VersionedTable, versions: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Scan what the stored ledger lacks, add it there, and return the whole ledger."""
+    ledger.append(scan_unseen(versions, ledger.read(LEDGER_SCHEMA), rules))
+    return ledger.read(LEDGER_SCHEMA)
+
+
+def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Each version's path with the spans that these rules found in its content, in text order.
+
+    What earlier versions of a rule found stays in the ledger and is left out.
+    """
+    key_of_kind = F.create_map(*(F.lit(x) for rule in rules for x in (rule.kind, rule.key)))
+    current = F.filter("spans", lambda x: F.array_contains("rules", key_of_kind[x["kind"]]))
     spans = (
         ledger.where(F.size("spans") > 0)
-        .select("blob", F.explode("spans").alias("span"))
+        .select("blob", F.explode(current).alias("span"))
         .groupBy("blob")
         .agg(F.sort_array(F.collect_set("span")).alias("spans"))
     )
@@ -116,10 +129,15 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets in every document of the corpus, scanned against an empty ledger."""
+def document_secrets(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document of the corpus.
+
+    ``ledger`` is the folder of the ledger that earlier runs left, so only new texts and rule versions are
+    scanned. Without it, a run starts a ledger of its own.
+    """
     versions = addressed(read_table(spark, tables, "documents"), "doc_id", "text")
-    found = findings_by_path(versions, scan_unseen(versions))
+    store = VersionedTable(spark, ledger or new_work_dir(spark, "secret-ledger"))
+    found = findings_by_path(versions, update_ledger(store, versions))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

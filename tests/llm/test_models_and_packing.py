@@ -1,9 +1,13 @@
 """Trained scores by held-out accuracy, and packing by an exact round trip."""
 
+import collections
+import math
 import os
 import random
+import re
 
 import numpy as np
+import pytest
 
 from relayline.llm import domain_scores, packing, toxicity
 
@@ -27,6 +31,14 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert found[900].score == found[901].score == 0
 
 
+def test_only_telling_features_are_collected(spark):
+    # Long invented texts whose words are all different, and one invented insult.
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(2000)) + (". zorgon" if k % 2 else ""), k % 2) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert len(model.keys) == 4  # the word and its three beginnings
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -43,6 +55,27 @@ def test_texts_like_the_target_score_lower(spark):
     assert (found[98].n_bigrams, found[98].score, found[99].score) == (0, 0, 0)
 
 
+def test_losses_match_models_counted_one_by_one(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["a", "A", "b", "É", "é", "c."], k=rng.randint(0, 30))) for _ in range(30)] + [None]
+    good = set(range(0, 30, 3))
+    words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) for text in texts]
+    size = len({word for own in words for word in own})
+
+    def loss(own, others):
+        pairs = collections.Counter(pair for x in others for pair in zip(x, x[1:]))
+        firsts = collections.Counter(word for x in others for word in x[:-1])
+        chances = [(pairs[a, b] + 0.1) / (firsts[a] + 0.1 * size) for a, b in zip(own, own[1:])]
+        return -sum(map(math.log, chances)) / max(len(chances), 1)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = spark.createDataFrame([(k,) for k in good], "doc_id long")
+    for r in domain_scores.cross_entropy_difference(docs, target).collect():
+        others = [k for k in range(len(texts)) if k != r.doc_id]
+        want = [loss(words[r.doc_id], [words[k] for k in chosen]) for chosen in (good.difference([r.doc_id]), others)]
+        assert [r.target_loss, r.corpus_loss, r.score] == pytest.approx([*want, want[0] - want[1]], abs=1e-4)
+
+
 def test_packed_pieces_give_back_every_document(spark):
     from tokenizers import Tokenizer
 

@@ -1,6 +1,7 @@
 """Operators on texts against brute-force versions, on small rows with odd cases among them."""
 
 import collections
+import dataclasses
 import random
 import re
 import time
@@ -12,6 +13,7 @@ import corpus_pipeline
 from relayline.llm import decontamination, main_text, near_duplicates, personal_data, quality, secret_scan
 from relayline.llm.components import connected_components
 from relayline.llm.repeated_passages import remove_repeats
+from relayline.sinks.versioned import VersionedTable
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, component long, kept string"
@@ -72,6 +74,27 @@ def test_secrets_are_scanned_once_and_found_at_every_path(spark):
     assert [found[k] for k in range(14)] == expected + expected
 
 
+def test_a_stored_ledger_spares_known_texts_and_rules(spark, work):
+    # The credentials are made up for this test.
+    ledger, old = VersionedTable(spark, work), secret_scan.RULES
+    newer = (*old[:2], dataclasses.replace(old[2], version=2, pattern="[0-9a-f]{30,}"), *old[3:])
+
+    def run(texts, rules):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        versions = secret_scan.addressed(docs, "doc_id", "text")
+        rows = secret_scan.update_ledger(ledger, versions, rules)
+        found = {r.path: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.findings_by_path(versions, rows, rules).collect()}
+        return found, [sorted(r.rules) for r in ledger.read(paths=ledger.current_paths()[-1:]).collect()]
+
+    every = sorted(rule.key for rule in old)
+    texts = ["token=abcdef " + "0f" * 13, "", "0f" * 15]
+    first = {0: [("assign", 0, 12), ("hex", 13, 39)], 1: [], 2: [("hex", 0, 30)]}
+    assert run(texts, old) == (first, [every] * 3)
+    assert run([*texts, "secret: abcdef"], old) == ({**first, 3: [("assign", 0, 14)]}, [every])
+    assert run(texts, newer) == ({**first, 0: [("assign", 0, 12)]}, [["hex@2"]] * 3)
+    assert run(texts, old) == (first, [])
+
+
 def test_repeated_bytes_match_brute_force(spark, corpus):
     found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(corpus, SCHEMA)).collect()}
     first = {}

@@ -9,8 +9,8 @@ be ordered only that deep. Each pass orders them by the next digit and drops tho
 2. The next digit is the content of the whole run. Equal runs are repeated in full.
 3. Where runs with the same first digit differ, their suffixes are ordered one by one, on all 50 bytes.
 
-Equal groups are exactly the repeated windows. Runs that share a first digit are compared by 80 bits of
-hashes of their bytes, single suffixes by 128.
+Equal groups are exactly the repeated windows. Runs that share a first digit are compared by a hash of
+64 bits, single suffixes by two hashes with 96 bits.
 Bytes are removed if any 50-byte string that covers them also starts in a document with a smaller
 identifier. Null texts count as empty. Documents without an identifier come after all others, and
 rows that share an identifier never remove each other's text.
@@ -70,18 +70,17 @@ class Runs(NamedTuple):
     which: np.ndarray
     digit: np.ndarray
     content: np.ndarray
-    edges: np.ndarray
     owner: np.ndarray
 
 
 def _runs(block: Block) -> Runs:
     """``which`` leads from a run to its distinct digit and content, whose smallest document in the
-    block is ``owner``. ``edges`` is a second hash, of the run's first and last window."""
+    block is ``owner``."""
     data, bounds, order = block.data, block.bounds, block.order
     digits, windows = _window_hashes(data, (DIGIT_BYTES, LEAST_BYTES))
     none = np.empty(0, np.int64)
     if not len(windows):
-        return Runs(windows, none, none, none, none, windows, windows, windows, none)
+        return Runs(windows, none, none, none, none, windows, windows, none)
     first = _sliding_minimum(digits, LEAST_BYTES - DIGIT_BYTES + 1)
     # Suffixes that are too short have no window of their own.
     inside = np.zeros(len(data) + 1, np.int8)
@@ -102,12 +101,12 @@ def _runs(block: Block) -> Runs:
     which = np.empty(len(starts), np.int64)
     which[by] = np.cumsum(new) - 1
     heads = by[new]
-    edges = mix(windows[starts[heads]] * _FACTORS[0] + windows[stops[heads] - 1])
-    return Runs(windows, starts, stops, document, which, digit[heads], content[heads], edges, order[document[heads]])
+    return Runs(windows, starts, stops, document, which, digit[heads], content[heads], order[document[heads]])
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    # By the low half, so the high halves that are sent to a part are in order and compress well.
+    return hashes.astype(np.uint32).astype(np.int64) % parts
 
 
 def _group_heads(*columns: np.ndarray) -> np.ndarray:
@@ -120,10 +119,10 @@ def _group_heads(*columns: np.ndarray) -> np.ndarray:
 
 def _settle_runs(questions: list[np.ndarray]) -> np.ndarray:
     """Passes one and two, for the runs of all blocks whose first digit falls into this part."""
-    digit, content, edges, owner = questions
-    by = np.lexsort((owner, edges, content, digit))
+    digit, content, owner = questions
+    by = np.lexsort((owner, content, digit))
     digit, own = digit[by], owner[by]
-    same_digit, same_run = _group_heads(digit), _group_heads(digit, content[by], edges[by])
+    same_digit, same_run = _group_heads(digit), _group_heads(digit, content[by])
     run, group = np.cumsum(same_run) - 1, np.cumsum(same_digit) - 1
     smallest = own[same_run][run]
     firsts = np.flatnonzero(same_digit)
@@ -192,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def ask_runs(block: Block, _: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         runs = _runs(block)
         return _part(runs.digit, parts), [
-            runs.digit.astype(np.uint32), runs.content, runs.edges.astype(np.uint16), runs.owner,
+            (runs.digit >> np.uint64(32)).astype(np.uint32), runs.content, runs.owner,
         ]
 
     def run_states(runs: Runs, row: dict) -> np.ndarray:
@@ -201,7 +200,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def ask_windows(block: Block, row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         runs = _runs(block)
         found = _open_windows(block, runs, run_states(runs, row))
-        return _part(found.window, parts), [found.window, found.content, found.owner]
+        return _part(found.window, parts), [found.window, found.content.astype(np.uint32), found.owner]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -226,8 +225,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n_bytes", "removed", "kept"],
                 )
 
-    asked = ask_corpus(blocks, parts, ask_runs, ["u4", "u8", "u2", "i8"], _settle_runs, "runs")
-    asked = ask_corpus(asked, parts, ask_windows, ["u8", "u8", "i8"], _settle_windows, "windows")
+    asked = ask_corpus(blocks, parts, ask_runs, ["u4", "u8", "i8"], _settle_runs, "runs")
+    asked = ask_corpus(asked, parts, ask_windows, ["u8", "u4", "i8"], _settle_windows, "windows")
     return asked.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
